@@ -13,8 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Anchored with \A and \z: Java's $ would also match before a trailing line end.
-DIGITS = r"\A[0-9]+\z"
 DATE_SHAPE = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+# A whole valid message: date shape and three digit fields, nothing else.
+MESSAGE_SHAPE = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2},[0-9]+,[0-9]+,[0-9]+\z"
+ASCII_DIGITS = "0123456789"
 DATE_PATTERN = "yyyy-M-d"
 
 # Rejection reasons, in the order the checks run.
@@ -37,13 +39,26 @@ def field(fields: Column, index: int) -> Column:
 
 def plain_integer(text: Column) -> Column:
     """A BIGINT when ``text`` is ASCII digits only and fits 64 bits, else null."""
-    return F.when(text.rlike(DIGITS), text.try_cast("bigint"))
+    digits_only = (F.length(text) > 0) & (F.translate(text, ASCII_DIGITS, "") == "")
+    return F.when(digits_only, text.try_cast("bigint"))
 
 
-def calendar_date(text: Column) -> Column:
-    """A DATE when ``text`` is ``YYYY-M-D`` naming a real date, else null."""
+def calendar_date(text: Column, shape_checked: bool = False) -> Column:
+    """A DATE when ``text`` is ``YYYY-M-D`` naming a real date from year 1 on, else null.
+
+    ``text`` is referenced once by the (strict) date parser, which keeps the
+    expression small wherever Spark inlines it.
+    """
     parsed = F.try_to_date(text, DATE_PATTERN)
-    return F.when(text.rlike(DATE_SHAPE) & ~text.startswith("0000"), parsed)
+    ok = ~text.startswith("0000")
+    if not shape_checked:
+        ok = text.rlike(DATE_SHAPE) & ok
+    return F.when(ok, parsed)
+
+
+def valid_message(value: Column) -> Column:
+    """True for a valid rating message (the fast single-regex form of the rules)."""
+    return value.rlike(MESSAGE_SHAPE)
 
 
 def parsed_message(value: Column) -> Column:

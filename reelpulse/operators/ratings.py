@@ -72,16 +72,30 @@ def typed_ratings(messages: DataFrame, tz: str = "UTC", deduplicate: bool = True
     Columns: partition, offset, broker_ts, date (text as sent), film_id,
     user_id, rate, event_time (midnight of the date in ``tz``).
     """
-    p = parse_messages(messages).filter(F.col("m.reason").isNull())
-    typed = p.select(
+    # Fast path: one anchored regex settles field count, digits and date
+    # shape; only 64-bit overflow and calendar validity remain.
+    fields = validation.split_fields(F.col("value"))
+    date_text = validation.field(fields, 1)
+    nums = [validation.field(fields, i).try_cast("bigint") for i in (2, 3, 4)]
+    rating_date = validation.calendar_date(date_text, shape_checked=True)
+    candidates = messages.filter(validation.valid_message(F.col("value")))
+    typed = candidates.select(
         "partition",
         "offset",
         "broker_ts",
-        F.col("m.date").alias("date"),
-        F.col("m.film_id").alias("film_id"),
-        F.col("m.user_id").alias("user_id"),
-        F.col("m.rate").alias("rate"),
-        timeutil.local_midnight(F.col("m.rating_date"), tz).alias("event_time"),
+        date_text.alias("date"),
+        nums[0].alias("film_id"),
+        nums[1].alias("user_id"),
+        nums[2].alias("rate"),
+        rating_date.alias("rating_date"),
+    ).filter(
+        F.col("film_id").isNotNull()
+        & F.col("user_id").isNotNull()
+        & F.col("rate").isNotNull()
+        & F.col("rating_date").isNotNull()
+    )
+    typed = typed.select(
+        *TYPED_COLUMNS[:-1], timeutil.local_midnight(F.col("rating_date"), tz).alias("event_time")
     )
     return typed.dropDuplicates(MESSAGE_KEY) if deduplicate else typed
 
