@@ -17,6 +17,16 @@ from reelpulse.functions import codecs
 from reelpulse.operators import anomalies, enrich
 from reelpulse.operators.anomalies import DEFAULT_DAYS, DEFAULT_MIN_COUNT, DEFAULT_MIN_MEAN
 from reelpulse.plans import inputs
+from reelpulse.plans.reference_sql import TYPED
+
+# Reference SQL (DuckDB): the 30 one-day-apart windows holding each rating.
+SLIDING_WINDOWS_SQL = (
+    "WITH " + TYPED + """
+SELECT partition, "offset",
+       CAST(CAST(event_time AS DATE) - CAST(s.i AS INTEGER) AS TIMESTAMP) AS window_start,
+       CAST(CAST(event_time AS DATE) - CAST(s.i AS INTEGER) + 30 AS TIMESTAMP) AS window_end
+FROM typed, range(30) AS s(i)"""
+)
 from reelpulse.schemas import ANOMALY_COLUMNS
 from reelpulse.session import configure
 from reelpulse.sources import tables, topic

@@ -14,6 +14,32 @@ from pyspark.sql import functions as F
 from reelpulse.functions import codecs, timeutil
 from reelpulse.operators import enrich, ratings, running, stats, watermark
 from reelpulse.plans import inputs
+from reelpulse.plans.reference_sql import TYPED
+
+# Reference SQL (DuckDB) of the window jobs that need no catalogue titles.
+TUMBLING_WINDOWS_SQL = (
+    "WITH " + TYPED + """
+SELECT partition, "offset", CAST(w AS TIMESTAMP) AS window_start, CAST(w + 31 AS TIMESTAMP) AS window_end
+FROM typed"""
+)
+WINDOW_DISTINCT_USERS_SQL = (
+    "WITH " + TYPED + """
+SELECT film_id AS id, strftime(w, '%Y-%m') AS month, count(DISTINCT user_id) AS unique_users
+FROM typed GROUP BY film_id, w"""
+)
+WINDOW_MONTH_LABEL_SQL = (
+    "WITH " + TYPED + """, counts AS (
+  SELECT w, count(*) AS n FROM typed GROUP BY w
+), bounds AS (
+  SELECT min(w) AS lo, max(w) AS hi FROM counts
+), calendar AS (
+  SELECT CAST(lo + CAST(31 * s.i AS INTEGER) AS DATE) AS w
+  FROM bounds, generate_series(0, CAST((hi - lo) / 31 AS BIGINT)) AS s(i)
+)
+SELECT CAST(c.w AS TIMESTAMP) AS window_start, CAST(c.w + 31 AS TIMESTAMP) AS window_end,
+       strftime(c.w, '%Y-%m') AS month, coalesce(n.n, 0) AS ratings
+FROM calendar c LEFT JOIN counts n ON c.w = n.w"""
+)
 from reelpulse.schemas import STATS, STATS_COLUMNS
 from reelpulse.sources import documents
 
