@@ -82,43 +82,61 @@ def daily_partial_means(typed: DataFrame, films: DataFrame) -> DataFrame:
     return p.select("title", "day", F.col("n").alias("count"), (F.col("s") / F.col("n")).alias("avg_rate"))
 
 
-def sliding_totals(partials: DataFrame, days: int, key: str = "title") -> DataFrame:
-    """``key, start, n, s``: totals of every D-day window holding a partial.
-
-    ``partials`` has one row per (key, day) with count ``n`` and sum ``s``.
-    Candidate window starts are generated from the gaps between a key's
-    consecutive days (each start once), merged with the partials, and summed
-    over the range frame ``[start, start + D - 1]``.
+def window_segments(partials: DataFrame, days: int, key: str = "title") -> DataFrame:
+    """``key, start, last_start, n, s``: runs of window starts with equal totals.
+
+    As the start ``s`` of a D-day window moves one day, its totals change only
+    when a day with ratings enters (``s = t - D + 1``) or leaves
+    (``s = t + 1``).  Those boundary days cut each key's starts into segments
+    of equal (count, sum); each segment's totals come from one range-frame sum
+    over the daily partials.  Work is linear in the number of (key, day)
+    partials whatever D is, and segments without ratings are dropped.
     """
     check_days(days)
-    by_day = Window.partitionBy(key).orderBy("day")
-    prev = F.lag("day").over(by_day)
-    lowest = F.col("day") - (days - 1)
-    first_new = F.greatest(lowest, F.coalesce(prev + 1, lowest))
-    gaps = partials.select(key, "day", first_new.alias("first_new"))
-    starts = gaps.select(
+    bounds = partials.select(
+        key, F.explode(F.array(F.col("day") - (days - 1), F.col("day") + 1)).alias("day")
+    ).distinct()
+    next_bound = F.lead("day").over(Window.partitionBy(key).orderBy("day"))
+    segments = bounds.select(
         key,
-        F.explode(F.sequence(F.col("first_new"), F.col("day"))).alias("day"),
+        "day",
+        (next_bound - 1).alias("last_start"),
         F.lit(0).cast("bigint").alias("n"),
         F.lit(0.0).alias("s"),
-        F.lit(True).alias("is_start"),
+        F.lit(True).alias("is_segment"),
+    )
+    data = partials.select(
+        key, "day", F.lit(None).cast("bigint").alias("last_start"), "n", "s", F.lit(False).alias("is_segment")
     )
-    data = partials.select(key, "day", "n", "s", F.lit(False).alias("is_start"))
     frame = Window.partitionBy(key).orderBy("day").rangeBetween(0, days - 1)
     return (
-        data.unionByName(starts)
+        data.unionByName(segments)
         .select(
             key,
             "day",
-            "is_start",
+            "last_start",
+            "is_segment",
             F.sum("n").over(frame).alias("n"),
             F.sum("s").over(frame).alias("s"),
         )
-        .filter(F.col("is_start"))
-        .select(key, F.col("day").alias("start"), "n", "s")
+        .filter(F.col("is_segment") & (F.col("n") > 0))
+        .select(key, F.col("day").alias("start"), "last_start", "n", "s")
     )
 
 
+def expand_segments(segments: DataFrame, key: str = "title") -> DataFrame:
+    """``key, start, n, s``: one row per window start of each segment."""
+    return segments.select(key, F.explode(F.sequence("start", "last_start")).alias("start"), "n", "s")
+
+
+def sliding_totals(partials: DataFrame, days: int, key: str = "title") -> DataFrame:
+    """``key, start, n, s``: totals of every D-day window holding a partial.
+
+    ``partials`` has one row per (key, day) with count ``n`` and sum ``s``.
+    """
+    return expand_segments(window_segments(partials, days, key), key)
+
+
 def merge_weighted_means(partial_means: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
     """Merge (count, mean) daily partials into D-day window means.
 
@@ -144,6 +162,22 @@ def _window_rows(totals: DataFrame, days: int) -> DataFrame:
     )
 
 
+def qualifying_windows(
+    partials: DataFrame,
+    days: int,
+    min_count: int = DEFAULT_MIN_COUNT,
+    min_mean: float = DEFAULT_MIN_MEAN,
+) -> DataFrame:
+    """``window_start, window_end, title, count, avg_rate`` of the windows meeting both thresholds.
+
+    Thresholds are applied to whole segments of equal totals before they are
+    expanded, so only qualifying windows are ever materialised.
+    """
+    seg = window_segments(partials, days)
+    seg = seg.filter(flagged(F.col("n"), F.col("s") / F.col("n"), min_count, min_mean))
+    return _window_rows(expand_segments(seg), days)
+
+
 def window_title_mean(typed: DataFrame, films: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
     """``window_start, window_end, title, count, avg_rate`` for every window holding ratings."""
     check_days(days)

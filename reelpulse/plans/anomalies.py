@@ -48,7 +48,8 @@ def rating_anomalies(
     """Anomaly rows: ``window_start, window_end, title, count, avg_rate``."""
     anomalies.check_days(days)
     typed = inputs.typed(spark, root, tz=tz)
-    means = anomalies.window_title_mean(typed, inputs.films(spark, root), days)
+    partials = anomalies.daily_title_partials(typed, inputs.films(spark, root))
+    means = anomalies.qualifying_windows(partials, days, min_count, min_mean)
     return anomalies.anomalies(means, min_count, min_mean, tz=tz)
 
 
@@ -155,7 +156,7 @@ def rating_anomalies_by_setting(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for r in accepted:
         days = int(r["days"])
-        means = anomalies._window_rows(anomalies.sliding_totals(partials, days), days)
+        means = anomalies.qualifying_windows(partials, days, int(r["min_count"]), float(r["min_mean"]))
         rows = anomalies.anomalies(means, int(r["min_count"]), float(r["min_mean"]))
         parts.append(rows.select(F.lit(r["setting_id"]).cast("bigint").alias("setting_id"), *ANOMALY_COLUMNS))
     if not parts:
