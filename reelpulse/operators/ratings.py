@@ -66,37 +66,45 @@ def assign_event_time(messages: DataFrame, tz: str = "UTC") -> DataFrame:
     )
 
 
-def typed_ratings(messages: DataFrame, tz: str = "UTC", deduplicate: bool = True) -> DataFrame:
-    """Valid ratings, one per distinct message, typed.
+def typed_values(df: DataFrame, keep: list[str], tz: str = "UTC") -> DataFrame:
+    """``keep`` columns plus date, film_id, user_id, rate and event_time of each valid ``value``.
 
-    Columns: partition, offset, broker_ts, date (text as sent), film_id,
-    user_id, rate, event_time (midnight of the date in ``tz``).
+    One anchored regex settles field count, digits and date shape; only
+    64-bit overflow and calendar validity remain to check.
     """
-    # Fast path: one anchored regex settles field count, digits and date
-    # shape; only 64-bit overflow and calendar validity remain.
     fields = validation.split_fields(F.col("value"))
     date_text = validation.field(fields, 1)
     nums = [validation.field(fields, i).try_cast("bigint") for i in (2, 3, 4)]
     rating_date = validation.calendar_date(date_text, shape_checked=True)
-    candidates = messages.filter(validation.valid_message(F.col("value")))
-    typed = candidates.select(
-        "partition",
-        "offset",
-        "broker_ts",
-        date_text.alias("date"),
-        nums[0].alias("film_id"),
-        nums[1].alias("user_id"),
-        nums[2].alias("rate"),
-        rating_date.alias("rating_date"),
-    ).filter(
-        F.col("film_id").isNotNull()
-        & F.col("user_id").isNotNull()
-        & F.col("rate").isNotNull()
-        & F.col("rating_date").isNotNull()
+    typed = (
+        df.filter(validation.valid_message(F.col("value")))
+        .select(
+            *keep,
+            date_text.alias("date"),
+            nums[0].alias("film_id"),
+            nums[1].alias("user_id"),
+            nums[2].alias("rate"),
+            rating_date.alias("rating_date"),
+        )
+        .filter(
+            F.col("film_id").isNotNull()
+            & F.col("user_id").isNotNull()
+            & F.col("rate").isNotNull()
+            & F.col("rating_date").isNotNull()
+        )
     )
-    typed = typed.select(
-        *TYPED_COLUMNS[:-1], timeutil.local_midnight(F.col("rating_date"), tz).alias("event_time")
+    return typed.select(
+        *keep, "date", "film_id", "user_id", "rate", timeutil.local_midnight(F.col("rating_date"), tz).alias("event_time")
     )
+
+
+def typed_ratings(messages: DataFrame, tz: str = "UTC", deduplicate: bool = True) -> DataFrame:
+    """Valid ratings, one per distinct message, typed.
+
+    Columns: partition, offset, broker_ts, date (text as sent), film_id,
+    user_id, rate, event_time (midnight of the date in ``tz``).
+    """
+    typed = typed_values(messages, ["partition", "offset", "broker_ts"], tz)
     return typed.dropDuplicates(MESSAGE_KEY) if deduplicate else typed
 
 

@@ -54,3 +54,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where a plan reads the same input in several branches: each branch
+    then reads the compact checkpointed rows instead of repeating the scan
+    and parse, and lineage is cut so a lost executor does not replay them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
