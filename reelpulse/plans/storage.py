@@ -14,7 +14,7 @@ from reelpulse.operators.enrich import attach_titles, sized_for_broadcast
 from reelpulse.plans import anomalies as anomaly_jobs
 from reelpulse.plans import inputs
 from reelpulse.plans import statistics as stats_jobs
-from reelpulse.schemas import ANOMALY, ANOMALY_COLUMNS, STATS, STATS_COLUMNS
+from reelpulse.schemas import ANOMALY, STATS, STATS_COLUMNS
 from reelpulse.session import work_path
 from reelpulse.sources import documents, topic
 
