@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -56,12 +57,25 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def has_checkpoint_root(spark: SparkSession) -> bool:
+    try:
+        checkpoint_root(spark)
+    except RuntimeError:
+        return False
+    return True
+
+
 def materialize(df):
     """Write ``df`` once to the shared checkpoint folder and read it from there.
 
     Used where a plan reads the same input in several branches: each branch
     then reads the compact checkpointed rows instead of repeating the scan
     and parse, and lineage is cut so a lost executor does not replay them.
+    Without a checkpoint folder the rows are persisted (memory and disk)
+    instead, which Spark recomputes from lineage if an executor is lost.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    if has_checkpoint_root(df.sparkSession):
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
