@@ -127,8 +127,94 @@ def _running_group(key, batches, state: GroupState):
     )
 
 
-def running_stats(messages: DataFrame, films: DataFrame, delay: str = STATS_DELAY) -> DataFrame:
-    """One cumulative statistics row per counted rating, emitted in the batch that carries it."""
+BUCKET_STATE = T.StructType(
+    [
+        T.StructField("films", T.ArrayType(T.LongType())),
+        T.StructField("n", T.ArrayType(T.LongType())),
+        T.StructField("s", T.ArrayType(T.DoubleType())),
+        T.StructField("user_films", T.ArrayType(T.LongType())),
+        T.StructField("users", T.ArrayType(T.LongType())),
+    ]
+)
+
+
+def _running_bucket(key, batches, state: GroupState):
+    """Cumulative rows for the films of one (hash bucket, window) group.
+
+    State holds, per film of the bucket, its count, sum and distinct users;
+    it expires with the window.
+    """
+    _, end_ms = key
+    if state.hasTimedOut:
+        state.remove()
+        return
+    per_film = {}
+    if state.exists:
+        films, ns, ss, ufs, us = state.get
+        for f, n, s in zip(films, ns, ss):
+            per_film[f] = [n, s, set()]
+        for f, u in zip(ufs, us):
+            per_film[f][2].add(u)
+    frames = list(batches)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    part = pdf["partition"].to_numpy()
+    off = pdf["offset"].to_numpy()
+    fid = pdf["film_id"].to_numpy()
+    uid = pdf["user_id"].to_numpy()
+    rate = pdf["rate"].to_numpy()
+    order = np.lexsort((off, part, pdf["broker_ts"].to_numpy()))
+    counts = np.empty(len(order), dtype=np.int64)
+    sums = np.empty(len(order), dtype=np.float64)
+    uniques = np.empty(len(order), dtype=np.int64)
+    for j, i in enumerate(order):
+        g = per_film.get(int(fid[i]))
+        if g is None:
+            g = per_film[int(fid[i])] = [0, 0.0, set()]
+        g[0] += 1
+        g[1] += float(rate[i])
+        g[2].add(int(uid[i]))
+        counts[j], sums[j], uniques[j] = g[0], g[1], len(g[2])
+    films = list(per_film)
+    state.update(
+        (
+            films,
+            [per_film[f][0] for f in films],
+            [per_film[f][1] for f in films],
+            [f for f in films for _ in per_film[f][2]],
+            [u for f in films for u in per_film[f][2]],
+        )
+    )
+    state.setTimeoutTimestamp(max(int(end_ms), state.getCurrentWatermarkMs() + 1))
+    yield pd.DataFrame(
+        {
+            "partition": part[order].astype(np.int32),
+            "offset": off[order],
+            "id": fid[order],
+            "title": pdf["title"].to_numpy()[order],
+            "month": pdf["month"].to_numpy()[order],
+            "count_rate": counts,
+            "sum_rate": sums,
+            "unique_users": uniques,
+        }
+    )
+
+
+# State groups per window for the running statistics: films are hashed into
+# this many buckets, each holding its films' counts, sums and user sets.
+DEFAULT_STATE_BUCKETS = 64
+
+
+def running_stats(
+    messages: DataFrame, films: DataFrame, delay: str = STATS_DELAY, buckets: int | None = DEFAULT_STATE_BUCKETS
+) -> DataFrame:
+    """One cumulative statistics row per counted rating, emitted in the batch that carries it.
+
+    State is grouped by (film hash bucket, window) so that each call of the
+    state function serves many films; ``buckets=None`` keeps one state group
+    per (film, window).  More buckets shrink the state rewritten per
+    micro-batch; fewer cut the per-group overhead.  State expires once the
+    watermark passes the window's end.
+    """
     rows = windowed_ratings(messages, delay, STATS_WINDOW)
     titled = enrich.attach_titles(rows, films)
     keyed = titled.select(
@@ -143,6 +229,15 @@ def running_stats(messages: DataFrame, films: DataFrame, delay: str = STATS_DELA
         timeutil.month_label(timeutil.utc_day(F.col("w.start"))).alias("month"),
         F.unix_millis(F.col("w.end")).alias("end_ms"),
     )
+    if buckets:
+        keyed = keyed.withColumn("bucket", F.pmod(F.xxhash64("film_id"), F.lit(buckets)))
+        return keyed.groupBy("bucket", "end_ms").applyInPandasWithState(
+            _running_bucket,
+            outputStructType=RUNNING_OUT,
+            stateStructType=BUCKET_STATE,
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+        )
     return keyed.groupBy("film_id", "end_ms").applyInPandasWithState(
         _running_group,
         outputStructType=RUNNING_OUT,
