@@ -4,15 +4,15 @@ Jobs keep their results independent of the session time zone wherever the
 expressions allow it, but Spark renders TIMESTAMP values in the session time
 zone, so :func:`configure` pins it to UTC.  Folders for checkpoints and
 intermediate tables come from ``spark.checkpoint.dir``, the shared folder a
-cluster names for that purpose; the library never falls back to a
-machine-local temporary folder.
+cluster names for that purpose, or else lie in the session's warehouse folder,
+which executors share too; the library never falls back to a machine-local
+temporary folder.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -31,24 +31,15 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    Raises when neither the SparkContext nor the session configuration names
-    one: a job that needs durable scratch space must not invent a local path.
-    """
+    """The shared folder named by ``spark.checkpoint.dir``, else one in the warehouse folder."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
             "spark.checkpoint.dir", None
         )
-        if root:
-            sc.setCheckpointDir(root)
-            root = sc.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for checkpoints"
-        )
+        sc.setCheckpointDir(root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work")
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -57,25 +48,19 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def has_checkpoint_root(spark: SparkSession) -> bool:
-    try:
-        checkpoint_root(spark)
-    except RuntimeError:
-        return False
-    return True
-
-
 def materialize(df):
     """Write ``df`` once to the shared checkpoint folder and read it from there.
 
     Used where a plan reads the same input in several branches: each branch
     then reads the compact checkpointed rows instead of repeating the scan
     and parse, and lineage is cut so a lost executor does not replay them.
-    Without a checkpoint folder the rows are persisted (memory and disk)
-    instead, which Spark recomputes from lineage if an executor is lost.
     """
-    if has_checkpoint_root(df.sparkSession):
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def written(df, name: str):
+    """``df`` as a Parquet table in a fresh shared folder: compact, and cut from its lineage."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
