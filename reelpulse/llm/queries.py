@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelpulse.llm import packing, simhash_dedup, toxicity, url_filter
+from reelpulse.llm import license_scan, packing, simhash_dedup, toxicity, url_filter
 from reelpulse.llm.url_filter import Rule
 
 #: Tokens per training sequence.
@@ -39,6 +39,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def licensed_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Licence labels of every document."""
+    return license_scan.scan_licenses(table(spark, root, "documents"))
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     docs = table(spark, root, "documents")
