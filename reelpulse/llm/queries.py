@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelpulse.llm import license_scan, packing, simhash_dedup, toxicity, url_filter
+from reelpulse.llm import license_scan, nearest, packing, secret_scan, simhash_dedup, toxicity, url_filter, vector_dedup
 from reelpulse.llm.url_filter import Rule
 
 #: Tokens per training sequence.
@@ -39,6 +39,16 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding."""
+    return nearest.nearest_neighbours(table(spark, root, "embeddings"), "vec_id % 50 = 0", k=5)
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of near-duplicate embeddings, and how many links each has."""
+    return vector_dedup.near_duplicate_vectors(table(spark, root, "embeddings"), least=0.9)
+
+
 def licensed_texts(spark: SparkSession, root: str) -> DataFrame:
     """Licence labels of every document."""
     return license_scan.scan_licenses(table(spark, root, "documents"))
@@ -58,6 +68,11 @@ def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def secrets_in_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every secret found in a document: where it lies, its value and how certain it is."""
+    return secret_scan.find_secrets(table(spark, root, "documents"))
+
+
 def judged_urls(spark: SparkSession, root: str) -> DataFrame:
     """Verdict on every page's URL by the site rules and the spam patterns."""
     return url_filter.judge_urls(table(spark, root, "pages"), SITE_RULES, SPAM_GLOBS)
