@@ -12,12 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelpulse.llm import license_scan, nearest, packing, secret_scan, simhash_dedup, toxicity, url_filter, vector_dedup
+from reelpulse.llm import license_scan, nearest, packing, piece_encoding, secret_scan, simhash_dedup, token_counts, toxicity, url_filter, vector_dedup
 from reelpulse.llm.url_filter import Rule
 
 #: Tokens per training sequence.
 SEQUENCE_TOKENS = 2048
 PIECES_PER_LOT = 20_000
+TEXTS_PER_LOT = 8_000
 HELD_OUT = "pmod(crc32(cast(doc_id as string)), 5) = 0"
 #: Site rules: the verdict for a host with its subdomains, under a path.
 SITE_RULES = [
@@ -49,6 +50,18 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     return vector_dedup.near_duplicate_vectors(table(spark, root, "embeddings"), least=0.9)
 
 
+def encoded_texts(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to exactly its text."""
+    docs, model = table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model")
+    lots = max(docs.count() // TEXTS_PER_LOT, spark.sparkContext.defaultParallelism)
+    return piece_encoding.encode(docs, model, lots)
+
+
+def token_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Number of SentencePiece tokens of every document."""
+    return token_counts.count_tokens(table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
 def licensed_texts(spark: SparkSession, root: str) -> DataFrame:
     """Licence labels of every document."""
     return license_scan.scan_licenses(table(spark, root, "documents"))

@@ -145,16 +145,21 @@ def strongest_saving(scorer: CompressionScorer):
     return strongest
 
 
-def score_texts(docs: DataFrame, scorer: CompressionScorer) -> DataFrame:
-    """(doc_id, score) of every whole text, 0 to 1; texts at 0.5 or more count as toxic.
-
-    Null texts and texts without words get the lowest score.  Each row is
-    scored by itself, so repeated rows and other columns change nothing.
-    """
+def toxicity_score(scorer: CompressionScorer):
+    """A function from a text column to its score, 0 to 1; texts at 0.5 or more count as toxic."""
 
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for part in texts:
             yield pd.Series(scorer.score(np.array([scorer.strongest(t) for t in part], dtype=float)))
 
-    return docs.select("doc_id", score("text").alias("score"))
+    return score
+
+
+def score_texts(docs: DataFrame, scorer: CompressionScorer) -> DataFrame:
+    """(doc_id, score) of every whole text of ``docs`` (doc_id, text, ...).
+
+    Null texts and texts without words get the lowest score.  Each row is
+    scored by itself, so repeated rows and other columns change nothing.
+    """
+    return docs.select("doc_id", toxicity_score(scorer)("text").alias("score"))
