@@ -47,7 +47,7 @@ class WordTokenizer:
                 yield self._encode([text])[0]
                 continue
             words = text.split()
-            if new := list({*words} - self._ids.keys()):
+            if new := [w for w in {*words} if w not in self._ids]:
                 if len(self._ids) > REMEMBERED:
                     self._ids.clear()
                     new = list({*words})
