@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,48 +12,62 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words whose ids a worker remembers at once.
-REMEMBERED = 400_000
+from reelpulse.llm.memory import MOST_ENTRIES, remembered
+
+#: Marks that end a word and are a token of their own after a letter.
+MARKS = ".,;:!?"
 #: Characters that str.split() takes as white space but the tokenizer as text.
 NOT_WHITE_SPACE = re.compile("[\x1c-\x1f]")
 
 
 class WordTokenizer:
-    """Token ids of whole texts by a tokenizer that never joins text across white space.
+    """Token ids of whole texts by a byte-pair tokenizer for lower-case words, which drops white space.
 
     Each different word is encoded once and remembered, which gives the same
     ids as encoding the text in one go.
     """
 
     def __init__(self, path: str):
-        self.path, self._ids, self._tokenizer = path, {}, None
+        self.path, self._tokenizer = path, None
 
     def __getstate__(self):
-        return {"path": self.path, "_ids": {}, "_tokenizer": None}
+        return {"path": self.path, "_tokenizer": None}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str], known: dict[str, bytes]) -> None:
+        """Add the ids of ``words``; those of plain letters come straight from the merges."""
+        merges, other = self._tokenizer.model, []
+        for word in words:
+            end = self._marks.get(word[-1])
+            letters = word[:-1] if end else word
+            if letters.isascii() and letters.isalpha():
+                known[word] = array("I", [t.id for t in merges.tokenize(letters.lower())]).tobytes() + (end or b"")
+            else:
+                other.append(word)
+        known.update(zip(other, self._encode(other)))
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Little-endian unsigned 32-bit ids of each text."""
         if self._tokenizer is None:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             from tokenizers import Tokenizer
 
             self._tokenizer = Tokenizer.from_file(self.path)
-        return [
-            np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ]
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
+            self._marks = dict(zip(MARKS, self._encode([*MARKS])))
+        known = remembered("word_ids", self.path)
         for text in texts:
             if NOT_WHITE_SPACE.search(text):
                 yield self._encode([text])[0]
                 continue
             words = text.split()
-            if new := [w for w in {*words} if w not in self._ids]:
-                if len(self._ids) > REMEMBERED:
-                    self._ids.clear()
-                    new = list({*words})
-                self._ids.update(zip(new, self._encode(new)))
-            yield b"".join(map(self._ids.__getitem__, words))
+            if new := [w for w in {*words} if w not in known]:
+                if len(known) >= MOST_ENTRIES:
+                    known.clear()
+                    new = [*{*words}]
+                self._learn(new, known)
+            yield b"".join(map(known.__getitem__, words))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, longest: int, end_id: int = 0) -> DataFrame:

@@ -8,11 +8,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelpulse.llm.memory import MOST_ENTRIES, remembered
 from reelpulse.llm.piece_table import SPACE, WORD, Piece, load_pieces
 
-#: Entries of each table that a worker remembers at once.
-REMEMBERED = 400_000
-
 
 class TrieCounter:
     """Counts the tokens of words by dynamic programming over the prefixes they share.
@@ -29,11 +27,19 @@ class TrieCounter:
         self.reach: dict[str, int] = {}  # length of the longest piece by its last two characters
         for text in self.scores:
             self.reach[text[-2:]] = max(len(text), self.reach.get(text[-2:], 1))
-        self.apart: dict[tuple[str, str], bool] = {}
-        self.counts: dict[str, int] = {}
+        self._attach(hash(frozenset(self.scores.items())))
+
+    def _attach(self, version: int) -> None:
+        self.version = version
+        self.apart: dict[tuple[str, str], bool] = remembered("tokens_apart", version)
+        self.counts: dict[str, int] = remembered("word_tokens", version)
 
     def __getstate__(self):
-        return self.__dict__ | {"apart": {}, "counts": {}}
+        return {"scores": self.scores, "reach": self.reach, "version": self.version}
+
+    def __setstate__(self, state):
+        self.__dict__ |= state
+        self._attach(self.version)
 
     def merged(self, text: str) -> list[str]:
         """``text`` after always joining the neighbours whose joint piece scores best, the first of equals."""
@@ -46,7 +52,7 @@ class TrieCounter:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        if len(self.apart) >= REMEMBERED:
+        if len(self.apart) >= MOST_ENTRIES:
             self.apart.clear()
         stay = self.apart[left, right] = self.merged(left + right) == ([left, right] if left else [right])
         return stay
@@ -91,7 +97,7 @@ class TrieCounter:
     def totals(self, texts: Iterable[str | None]) -> list[int]:
         """Tokens of each whole text."""
         split = [WORD.findall(f" {t}".replace(" ", SPACE)) if t else [] for t in texts]
-        if len(self.counts) >= REMEMBERED:
+        if len(self.counts) >= MOST_ENTRIES:
             self.counts.clear()
         self.count(set().union(*split) - self.counts.keys())
         return [sum(map(self.counts.__getitem__, words)) for words in split]

@@ -12,11 +12,10 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelpulse.llm.memory import MOST_ENTRIES, remembered
 from reelpulse.session import written
 
 WORD = re.compile(r"[^\W\d_]+")
-#: Words whose savings a worker remembers at once.
-REMEMBERED = 400_000
 
 
 def words_of(text: str | None) -> list[str]:
@@ -52,11 +51,12 @@ class CompressionScorer:
 
     def saving(self, word: str) -> float:
         """Bytes that the toxic dictionary saves over the ordinary one, per byte of the window."""
+        if not self._compressors:
+            self._compressors = [self._compressor(self.ordinary_words), self._compressor(self.toxic_words)]
+            self._savings = remembered("word_savings", (*self.toxic_words, None, *self.ordinary_words))
         known = self._savings.get(word)
         if known is None:
-            if not self._compressors:
-                self._compressors = [self._compressor(self.ordinary_words), self._compressor(self.toxic_words)]
-            if len(self._savings) >= REMEMBERED:
+            if len(self._savings) >= MOST_ENTRIES:
                 self._savings.clear()
             window = f" {word} ".encode("utf-16-le", "surrogatepass")
             ordinary, toxic = (len(c.compress(window)) for c in self._compressors)
