@@ -57,11 +57,12 @@ def find_phrases(docs: DataFrame, phrases: dict[str, str]) -> DataFrame:
                 here = here & same(i + k, w)
             return F.coalesce(here, F.lit(False))
 
-        held = F.coalesce("text", F.lit("")).rlike(_phrase_pattern(phrase))
-        return F.when(held, F.filter(F.sequence(F.lit(0), F.size(word) - 1), starts)).otherwise(F.array().cast("array<int>"))
+        return F.filter(F.sequence(F.lit(0), F.size(word) - 1), starts)
 
+    held = F.col("text").rlike("|".join(map(_phrase_pattern, phrases)))
+    nowhere = F.array_repeat(F.array().cast("array<int>"), len(phrases))
     found = docs.select("doc_id", "text", words("text").alias("words")).select(
-        "doc_id", F.size("words").alias("n_words"), F.array(*[places(p) for p in phrases]).alias("places")
+        "doc_id", F.size("words").alias("n_words"), F.when(held, F.array(*map(places, phrases))).otherwise(nowhere).alias("places")
     )
     names = F.array(*[F.lit(x) for x in phrases.values()])
     return found.withColumn(
