@@ -91,7 +91,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         )
     elif args.job == "backfill":
         archive.archive_backfill(
-            spark, args.root, args.bad_lines, args.topic, args.topic_format, _options(args.option), raise_on_bad=True
+            spark, args.root, args.bad_lines, args.topic, args.topic_format, _options(args.option)
         )
     elif args.job == "rebuild":
         storage.film_stats_rebuild(spark, args.root, store=args.store)

@@ -6,7 +6,7 @@ for every UTC midnight ``s``.
 
 Batch plan (panes): ratings are first reduced to one partial (count, rate
 sum) per film and UTC day, titled, and merged per title and day.  Window
-totals then come from a range frame over each title's daily series, so the
+totals then come from a running sum over each title's daily series, so the
 work grows with the number of (title, day) pairs, not with ratings times D.
 A title's series holds at most one row per calendar day, which bounds every
 window partition even for the hottest title.
@@ -67,7 +67,7 @@ def daily_title_partials(typed: DataFrame, films: DataFrame) -> DataFrame:
     by_film = (
         typed.select("film_id", timeutil.utc_day(F.col("event_time")).alias("day"), "rate")
         .groupBy("film_id", "day")
-        .agg(F.count("*").alias("n"), F.sum(F.col("rate").cast("double")).alias("s"))
+        .agg(F.count("*").alias("n"), F.sum(F.col("rate").cast("decimal(19,0)")).cast("double").alias("s"))
     )
     return (
         attach_titles(by_film, films)
@@ -82,51 +82,39 @@ def daily_partial_means(typed: DataFrame, films: DataFrame) -> DataFrame:
     return p.select("title", "day", F.col("n").alias("count"), (F.col("s") / F.col("n")).alias("avg_rate"))
 
 
-def window_segments(partials: DataFrame, days: int, key: str = "title") -> DataFrame:
-    """``key, start, last_start, n, s``: runs of window starts with equal totals.
+def window_segments(partials: DataFrame, key: str = "title") -> DataFrame:
+    """``key, days, start, last_start, n, s``: runs of window starts with equal totals.
 
-    As the start ``s`` of a D-day window moves one day, its totals change only
-    when a day with ratings enters (``s = t - D + 1``) or leaves
-    (``s = t + 1``).  Those boundary days cut each key's starts into segments
-    of equal (count, sum); each segment's totals come from one range-frame sum
-    over the daily partials.  Work is linear in the number of (key, day)
-    partials whatever D is, and segments without ratings are dropped.
+    ``partials`` has one row per key, day and window length ``days``, with
+    count ``n`` and a whole-number sum ``s``.  As the start of a D-day window
+    moves on, a day with ratings enters at ``day - D + 1`` and leaves at
+    ``day + 1``.  A running sum of these changes gives every window's totals, so the
+    work doesn't depend on D.  The sums are exact decimals, as this subtracts.
+    Segments without ratings are dropped.
     """
-    check_days(days)
-    bounds = partials.select(
-        key, F.explode(F.array(F.col("day") - (days - 1), F.col("day") + 1)).alias("day")
-    ).distinct()
-    next_bound = F.lead("day").over(Window.partitionBy(key).orderBy("day"))
-    segments = bounds.select(
-        key,
-        "day",
-        (next_bound - 1).alias("last_start"),
-        F.lit(0).cast("bigint").alias("n"),
-        F.lit(0.0).alias("s"),
-        F.lit(True).alias("is_segment"),
-    )
-    data = partials.select(
-        key, "day", F.lit(None).cast("bigint").alias("last_start"), "n", "s", F.lit(False).alias("is_segment")
-    )
-    frame = Window.partitionBy(key).orderBy("day").rangeBetween(0, days - 1)
-    return (
-        data.unionByName(segments)
-        .select(
-            key,
-            "day",
-            "last_start",
-            "is_segment",
-            F.sum("n").over(frame).alias("n"),
-            F.sum("s").over(frame).alias("s"),
-        )
-        .filter(F.col("is_segment") & (F.col("n") > 0))
-        .select(key, F.col("day").alias("start"), "last_start", "n", "s")
+    rate_sum = F.col("s").cast("decimal(38,0)")
+    entering = F.struct((F.col("day") - F.col("days") + 1).alias("start"), F.col("n").alias("n"), rate_sum.alias("s"))
+    leaving = F.struct((F.col("day") + 1).alias("start"), (-F.col("n")).alias("n"), (-rate_sum).alias("s"))
+    changes = (
+        partials.select(key, "days", F.inline(F.array(entering, leaving)))
+        .groupBy(key, "days", "start").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
     )
+    series = Window.partitionBy(key, "days").orderBy("start")
+    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return changes.select(
+        key,
+        "days",
+        "start",
+        (F.lead("start").over(series) - 1).alias("last_start"),
+        F.sum("n").over(so_far).alias("n"),
+        F.sum("s").over(so_far).cast("double").alias("s"),
+    ).filter(F.col("n") > 0)
 
 
-def expand_segments(segments: DataFrame, key: str = "title") -> DataFrame:
-    """``key, start, n, s``: one row per window start of each segment."""
-    return segments.select(key, F.explode(F.sequence("start", "last_start")).alias("start"), "n", "s")
+def expand_segments(segments: DataFrame) -> DataFrame:
+    """The segments' rows once per window start."""
+    every = F.explode(F.sequence("start", "last_start")).alias("start")
+    return segments.select(every, *[c for c in segments.columns if c not in ("start", "last_start")])
 
 
 def sliding_totals(partials: DataFrame, days: int, key: str = "title") -> DataFrame:
@@ -134,7 +122,8 @@ def sliding_totals(partials: DataFrame, days: int, key: str = "title") -> DataFr
 
     ``partials`` has one row per (key, day) with count ``n`` and sum ``s``.
     """
-    return expand_segments(window_segments(partials, days, key), key)
+    check_days(days)
+    return expand_segments(window_segments(partials.withColumn("days", F.lit(days)), key))
 
 
 def merge_weighted_means(partial_means: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
@@ -147,13 +136,14 @@ def merge_weighted_means(partial_means: DataFrame, days: int = DEFAULT_DAYS) ->
         "title",
         "day",
         F.col("count").alias("n"),
-        (F.col("count") * F.col("avg_rate")).alias("s"),
+        F.round(F.col("count") * F.col("avg_rate")).alias("s"),  # rates are whole numbers
     )
     return _window_rows(sliding_totals(p, days), days)
 
 
-def _window_rows(totals: DataFrame, days: int) -> DataFrame:
+def _window_rows(totals: DataFrame, days: int | Column, *labels: str) -> DataFrame:
     return totals.select(
+        *labels,
         timeutil.day_instant(F.col("start")).alias("window_start"),
         timeutil.day_instant(F.col("start") + days).alias("window_end"),
         "title",
@@ -173,11 +163,25 @@ def qualifying_windows(
     Thresholds are applied to whole segments of equal totals before they are
     expanded, so only qualifying windows are ever materialised.
     """
-    seg = window_segments(partials, days)
+    seg = window_segments(partials.withColumn("days", F.lit(check_days(days))))
     seg = seg.filter(flagged(F.col("n"), F.col("s") / F.col("n"), min_count, min_mean))
     return _window_rows(expand_segments(seg), days)
 
 
+def qualifying_windows_by_setting(partials: DataFrame, settings: DataFrame) -> DataFrame:
+    """``setting_id`` and the columns of :func:`qualifying_windows` for every one of ``settings``.
+
+    One pass computes the windows of all different lengths; the settings are
+    then joined on their length and thresholds.  ``settings`` must have
+    ``days`` of 1 or more.
+    """
+    lengths = settings.agg(F.collect_set("days").alias("lengths")).scalar()
+    seg = window_segments(partials.withColumn("lengths", lengths).withColumn("days", F.explode("lengths")))
+    reached = (F.col("n") >= F.col("min_count")) & (F.col("s") / F.col("n") >= F.col("min_mean"))
+    kept = expand_segments(seg.join(settings, "days").filter(reached))
+    return _window_rows(kept, F.col("days"), "setting_id")
+
+
 def window_title_mean(typed: DataFrame, films: DataFrame, days: int = DEFAULT_DAYS) -> DataFrame:
     """``window_start, window_end, title, count, avg_rate`` for every window holding ratings."""
     check_days(days)

@@ -54,9 +54,8 @@ def attach_titles(
 
 
 def enrich_titles(typed: DataFrame, films: DataFrame, **kw) -> DataFrame:
-    """Typed ratings plus ``title``; one output row per input row."""
-    cols = typed.columns + ["title"]
-    return attach_titles(typed, films, **kw).select(*cols)
+    """Typed ratings (without their broker time) plus ``title``; one output row per input row."""
+    return attach_titles(typed, films, **kw).select(*[c for c in typed.columns if c != "broker_ts"], "title")
 
 
 def unknown_film_ratings(typed: DataFrame, films: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -67,7 +67,7 @@ def window_aggregates(typed: DataFrame, distinct_users: str | None = "exact") ->
     w = with_stats_window(typed).select("film_id", "wstart", "user_id", "rate")
     aggs = [
         F.count("*").alias("count_rate"),
-        F.sum(F.col("rate").cast("double")).alias("sum_rate"),
+        F.sum(F.col("rate").cast("decimal(19,0)")).cast("double").alias("sum_rate"),
     ]
     if distinct_users == "exact":
         aggs.append(F.count_distinct("user_id").alias("unique_users"))

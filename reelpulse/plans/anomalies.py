@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelpulse.functions import codecs
+from reelpulse.functions import codecs, timeutil
 from reelpulse.operators import anomalies, enrich
 from reelpulse.operators.anomalies import DEFAULT_DAYS, DEFAULT_MIN_COUNT, DEFAULT_MIN_MEAN
 from reelpulse.plans import inputs
@@ -33,9 +32,6 @@ from reelpulse.sources import tables, topic
 
 log = logging.getLogger(__name__)
 
-# Parameter tables are control data; more rows than this is a mistake.
-MAX_SETTINGS = 10_000
-
 
 def rating_anomalies(
     spark: SparkSession,
@@ -130,42 +126,25 @@ def anomalies_to_json(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("window_start", "title", codecs.json_object(*ANOMALY_COLUMNS).alias("json"))
 
 
-def usable_settings(settings: DataFrame) -> tuple[list, list]:
-    """Split parameter sets into (accepted, rejected) lists; ``days < 1`` is rejected."""
-    rows = settings.limit(MAX_SETTINGS + 1).collect()
-    if len(rows) > MAX_SETTINGS:
-        raise ValueError(f"more than {MAX_SETTINGS} detector settings")
-    accepted = [r for r in rows if r["days"] is not None and r["days"] >= 1]
-    rejected = [r for r in rows if not (r["days"] is not None and r["days"] >= 1)]
-    return accepted, rejected
-
-
 def rating_anomalies_by_setting(spark: SparkSession, root: str) -> DataFrame:
-    """Anomaly detection once per stored parameter set, each row labelled with its setting.
+    """Anomaly detection for every stored parameter set, each row labelled with its setting.
 
-    The daily title partials are computed once and shared by every setting;
-    each setting then needs only its own window pass over those partials.
-    Settings with ``days < 1`` are reported and skipped.
+    One plan serves all settings.  Those with ``days < 1`` are reported and
+    skipped; :func:`rejected_settings` lists them.
     """
     configure(spark)
-    accepted, rejected = usable_settings(tables.detector_settings(spark, root))
-    for r in rejected:
-        log.warning("detector setting %s rejected: days=%s is below 1", r["setting_id"], r["days"])
+    if rejected := rejected_settings(spark, root).count():
+        log.warning("%d detector settings rejected: days below 1", rejected)
+    accepted = tables.detector_settings(spark, root).filter("days >= 1")
     partials = anomalies.daily_title_partials(inputs.typed(spark, root), inputs.films(spark, root))
-    partials = partials.persist(StorageLevel.MEMORY_AND_DISK)
-    parts = []
-    for r in accepted:
-        days = int(r["days"])
-        means = anomalies.qualifying_windows(partials, days, int(r["min_count"]), float(r["min_mean"]))
-        rows = anomalies.anomalies(means, int(r["min_count"]), float(r["min_mean"]))
-        parts.append(rows.select(F.lit(r["setting_id"]).cast("bigint").alias("setting_id"), *ANOMALY_COLUMNS))
-    if not parts:
-        schema = "setting_id bigint, window_start string, window_end string, title string, count bigint, avg_rate double"
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return anomalies.qualifying_windows_by_setting(partials, accepted).select(
+        "setting_id",
+        timeutil.iso_local(F.col("window_start"), "UTC").alias("window_start"),
+        timeutil.iso_local(F.col("window_end"), "UTC").alias("window_end"),
+        "title",
+        "count",
+        "avg_rate",
+    )
 
 
 def rejected_settings(spark: SparkSession, root: str) -> DataFrame:

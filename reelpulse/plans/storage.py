@@ -28,7 +28,8 @@ def stats_document_sink(spark: SparkSession, root: str, store: str | None = None
 def stats_document_scan(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Every stored statistics document, unfiltered, typed; the store is filled first when new."""
     store = store or work_path(spark, "stats-documents")
-    stats_jobs.run_film_stats(spark, root, "C", store=store)
+    if not documents.exists(spark, store):
+        stats_jobs.run_film_stats(spark, root, "C", store=store)
     return documents.scan_documents(spark, store)
 
 
@@ -39,9 +40,13 @@ def compact_stats_log(log: DataFrame) -> DataFrame:
 
 
 def stats_log_compaction(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Collapse the stored running-statistics log (mode ``A`` documents) to one row per film window."""
+    """Collapse the stored running-statistics log (mode ``A`` documents) to one row per film window.
+
+    A new store is filled first; an existing one is only read.
+    """
     store = store or work_path(spark, "stats-log")
-    stats_jobs.run_film_stats(spark, root, "A", store=store)
+    if not documents.exists(spark, store):
+        stats_jobs.run_film_stats(spark, root, "A", store=store)
     return compact_stats_log(documents.scan_documents(spark, store))
 
 
@@ -57,9 +62,10 @@ def decode_anomalies(published: DataFrame) -> DataFrame:
 
 
 def anomaly_feed_scan(spark: SparkSession, root: str, topic_location: str | None = None) -> DataFrame:
-    """Read the anomaly topic from its first message and decode every message."""
+    """Read the anomaly topic from its first message and decode every message; a new topic is filled first."""
     topic_location = topic_location or work_path(spark, "anomaly-topic")
-    anomaly_jobs.run_anomalies(spark, root, topic_location=topic_location)
+    if not documents.exists(spark, topic_location):
+        anomaly_jobs.run_anomalies(spark, root, topic_location=topic_location)
     return decode_anomalies(topic.read_published(spark, topic_location))
 
 

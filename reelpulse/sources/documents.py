@@ -7,9 +7,10 @@ a folder of JSON-lines files on any Hadoop-compatible file system; with
 the classpath.
 
 A rebuildable store (:func:`replace_snapshot`) keeps each complete result in
-its own snapshot folder and switches readers to it by rewriting a small
-pointer file, so readers see either the old or the new result, never a mix,
-and a failed run leaves the previous snapshot in force.
+its own snapshot folder and switches readers to it by adding a small pointer
+file with the next number.  Readers follow the highest number, so they see
+either the old or the new result, never a mix, and a run that fails at any
+point leaves the previous snapshot in force.
 """
 
 from __future__ import annotations
@@ -49,21 +50,35 @@ def scan_documents(
     return reader.format(fmt).options(**(options or {})).load()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether a store or folder topic has been written at ``location``."""
+    fs, path, _ = _fs(spark, location)
+    return fs.exists(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def _pointers(spark: SparkSession, store: str) -> list[tuple[int, object]]:
+    """Number and path of every pointer file, in rising order."""
+    fs, path, _ = _fs(spark, store)
+    if not fs.exists(path):
+        return []
+    files = [f.getPath() for f in fs.listStatus(path)]
+    return sorted(((int(f.getName()[len(CURRENT) + 1 :]), f) for f in files if f.getName().startswith(f"{CURRENT}-")), key=lambda x: x[0])
+
+
 def _read_pointer(spark: SparkSession, store: str) -> str | None:
     fs, _, jvm = _fs(spark, store)
-    pointer = jvm.org.apache.hadoop.fs.Path(f"{store}/{CURRENT}")
-    if not fs.exists(pointer):
+    pointers = _pointers(spark, store)
+    if not pointers:
         return None
-    stream = fs.open(pointer)
+    stream = fs.open(pointers[-1][1])
     try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
     finally:
         stream.close()
     return line.strip() if line else None
@@ -72,17 +87,14 @@ def _read_pointer(spark: SparkSession, store: str) -> str | None:
 def _write_pointer(spark: SparkSession, store: str, snapshot: str) -> None:
     fs, _, jvm = _fs(spark, store)
     Path = jvm.org.apache.hadoop.fs.Path
-    staged = Path(f"{store}/.{CURRENT}-{uuid.uuid4().hex}")
+    staged = Path(f"{store}/.staged-{uuid.uuid4().hex}")
     out = fs.create(staged, True)
     try:
         out.write(bytearray(snapshot.encode("utf-8")))
     finally:
         out.close()
-    pointer = Path(f"{store}/{CURRENT}")
-    # Replace the pointer in one rename where the file system allows it.
-    if fs.exists(pointer):
-        fs.delete(pointer, False)
-    if not fs.rename(staged, pointer):
+    number = max((n for n, _ in _pointers(spark, store)), default=0) + 1
+    if not fs.rename(staged, Path(f"{store}/{CURRENT}-{number:09d}")):
         raise RuntimeError(f"could not publish snapshot {snapshot} in {store}")
 
 

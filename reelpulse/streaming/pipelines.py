@@ -274,19 +274,3 @@ def anomalies_stream(
 
 def anomaly_messages(anomaly_rows: DataFrame) -> DataFrame:
     return anomaly_rows.select(codecs.json_object(*ANOMALY_COLUMNS).alias("value"))
-
-
-def distinct_messages(messages: DataFrame, redelivery_horizon: str = "1 hour") -> DataFrame:
-    """Each (partition, offset) once, however often it is delivered.
-
-    Copies share their broker timestamp, so deduplication state is kept per
-    message for ``redelivery_horizon`` of broker time.
-    """
-    return messages.withWatermark("broker_ts", redelivery_horizon).dropDuplicatesWithinWatermark(
-        ["partition", "offset"]
-    )
-
-
-def parsed_stream(messages: DataFrame) -> DataFrame:
-    """Distinct messages with the parsed struct ``m`` (validation outcome and typed fields)."""
-    return ratings.parse_messages(distinct_messages(messages))

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from reelpulse.operators import anomalies, movies, ratings
+from reelpulse.plans import anomalies as anomaly_jobs
 from reelpulse.plans import inputs
 from tests.test_statistics import FILMS, RATINGS
 from tests.conftest import film_records, messages
@@ -85,3 +86,13 @@ def test_raising_thresholds_never_adds_rows(spark, small):
     low = {(r[0], r[2]) for r in anomalies.anomalies(means, 2, 3.0).collect()}
     high = {(r[0], r[2]) for r in anomalies.anomalies(means, 3, 3.5).collect()}
     assert high <= low
+
+
+def test_every_setting_equals_a_run_of_its_own(spark, small):
+    found = anomaly_jobs.rating_anomalies_by_setting(spark, small)
+    settings = spark.read.parquet(f"{small}/detector_settings.parquet")
+    assert found.join(settings, "setting_id").where("days < 1").isEmpty()
+    for s in settings.where("days >= 1 and min_count > 0 and min_mean > 3").orderBy("min_count").limit(2).collect():
+        alone = anomaly_jobs.rating_anomalies(spark, small, s["days"], s["min_count"], s["min_mean"])
+        own = found.where(F.col("setting_id") == s["setting_id"]).drop("setting_id")
+        assert sorted(map(tuple, own.collect())) == sorted(map(tuple, alone.collect()))

@@ -1,8 +1,11 @@
 """The CSV rating archive: parsing, bad lines, replay and backfills."""
 
+import os
+
 import pytest
 
 from reelpulse.operators import movies, stats
+from reelpulse.plans import archive as archive_jobs
 from reelpulse.plans.archive import archive_typed
 from reelpulse.sources import archive
 
@@ -68,3 +71,11 @@ def test_adding_bad_lines_changes_nothing(spark):
     assert sorted(stats.film_stats_final(archive_typed(lines), films).collect()) == sorted(
         stats.film_stats_final(archive_typed(_lines(spark)), films).collect()
     )
+
+
+def test_jobs_stop_at_a_bad_line(spark, small, scratch):
+    for job in (archive_jobs.ratings_csv_scan, lambda s, r: archive_jobs.archive_backfill(s, r, topic_location=f"{scratch}/topic")):
+        with pytest.raises(archive.ArchiveFormatError):
+            job(spark, small)
+    assert not os.path.exists(f"{scratch}/topic")
+    assert archive_jobs.ratings_csv_scan(spark, small, "skip").count() > 0

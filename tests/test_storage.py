@@ -7,7 +7,7 @@ from reelpulse.operators import movies, ratings, stats
 from reelpulse.plans import statistics as stats_jobs
 from reelpulse.plans import storage
 from reelpulse.schemas import STATS, STATS_COLUMNS
-from reelpulse.sources import documents
+from reelpulse.sources import documents, topic
 from tests.conftest import film_records, messages
 from tests.test_statistics import FILMS, RATINGS
 
@@ -83,3 +83,10 @@ def test_decoding_tolerates_odd_documents(spark):
     assert tuple(rows[0]) == (3, "B", "2000-01", 2, 7.0, 1)
     assert rows[1]["id"] is None and rows[1]["title"] == "C"
     assert all(v is None for v in rows[2])
+
+
+def test_scans_only_read_an_existing_store(spark, small, scratch):
+    for _ in range(2):
+        assert storage.stats_document_scan(spark, small, f"{scratch}/documents").count() == 6388
+    topic.publish(spark.range(3).selectExpr("'{}' AS value"), f"{scratch}/feed")
+    assert storage.anomaly_feed_scan(spark, small, f"{scratch}/feed").count() == 3
