@@ -1,20 +1,21 @@
-"""Tables that a Python worker keeps from one task to the next."""
+"""A table that a Python worker keeps from one task to the next."""
 
 from __future__ import annotations
 
 import sys
 
-#: Entries that such a table holds at most; a full one starts afresh.
-MOST_ENTRIES = 800_000
+#: Entries that the table holds at most; a full one starts afresh.
+MOST_ENTRIES = 300_000
 
 
 def remembered(name: str, version: object) -> dict:
-    """The worker's table called ``name``, empty if it was last used for another ``version``.
+    """The worker's table, emptied if it was last used under another ``name`` or ``version``.
 
     It hangs on the interpreter itself, as the functions of this package are
-    unpickled anew for every task.
+    unpickled anew for every task.  There is only one, so that a worker that
+    serves several operators in turn doesn't keep the tables of all.
     """
-    kept = vars(sys).setdefault("_reelpulse_remembered", {})
-    if name not in kept or kept[name][0] != version or len(kept[name][1]) >= MOST_ENTRIES:
-        kept[name] = (version, {})
-    return kept[name][1]
+    kept = vars(sys).get("_reelpulse_remembered")
+    if kept is None or kept[0] != (name, version):
+        kept = sys._reelpulse_remembered = ((name, version), {})
+    return kept[1]

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from reelpulse.llm.memory import MOST_ENTRIES, remembered
 from reelpulse.llm.piece_table import SPACE, WORD, Piece, load_pieces
 
+#: Texts whose words are held at once.
+TEXTS_AT_ONCE = 1_000
+
 
 class TrieCounter:
     """Counts the tokens of words by dynamic programming over the prefixes they share.
@@ -31,8 +34,9 @@ class TrieCounter:
 
     def _attach(self, version: int) -> None:
         self.version = version
-        self.apart: dict[tuple[str, str], bool] = remembered("tokens_apart", version)
-        self.counts: dict[str, int] = remembered("word_tokens", version)
+        tables = remembered("token_counts", version)
+        self.apart: dict[tuple[str, str], bool] = tables.setdefault("apart", {})
+        self.counts: dict[str, int] = tables.setdefault("counts", {})
 
     def __getstate__(self):
         return {"scores": self.scores, "reach": self.reach, "version": self.version}
@@ -114,6 +118,7 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     @F.pandas_udf("long")
     def total(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for part in texts:
-            yield pd.Series(counter.totals(part), dtype="int64")
+            slices = (part.iloc[i : i + TEXTS_AT_ONCE] for i in range(0, len(part), TEXTS_AT_ONCE))
+            yield pd.Series([n for texts in slices for n in counter.totals(texts)], dtype="int64")
 
     return docs.select("doc_id", total("text").alias("n_tokens"))
