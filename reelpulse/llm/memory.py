@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 
 #: Entries that the table holds at most; a full one starts afresh.
-MOST_ENTRIES = 300_000
+MOST_ENTRIES = 600_000
 
 
 def remembered(name: str, version: object) -> dict:

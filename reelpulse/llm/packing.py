@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from collections.abc import Iterator
 
@@ -17,7 +16,7 @@ from reelpulse.llm.memory import MOST_ENTRIES, remembered
 #: Marks that end a word and are a token of their own after a letter.
 MARKS = ".,;:!?"
 #: Characters that str.split() takes as white space but the tokenizer as text.
-NOT_WHITE_SPACE = re.compile("[\x1c-\x1f]")
+NOT_WHITE_SPACE = "\x1c\x1d\x1e\x1f"
 
 
 class WordTokenizer:
@@ -58,7 +57,7 @@ class WordTokenizer:
             self._marks = dict(zip(MARKS, self._encode([*MARKS])))
         known = remembered("word_ids", self.path)
         for text in texts:
-            if NOT_WHITE_SPACE.search(text):
+            if any(c in text for c in NOT_WHITE_SPACE):
                 yield self._encode([text])[0]
                 continue
             words = text.split()
