@@ -39,9 +39,14 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token ids of all of ``docs``, each piece with its place in a training sequence."""
+    """Token ids of all of ``docs``, each piece with its place in a training sequence.
+
+    Only lengths go through the packing; the ids, most of the data, are joined to the places found.
+    """
     pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS)
-    return packing.pack(pieces, SEQUENCE_TOKENS, docs.count() // PIECES_PER_LOT + 1)
+    pieces = written(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    places = packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS, docs.count() // PIECES_PER_LOT + 1)
+    return pieces.join(places.select("row", "sequence_id", "offset"), "row").drop("row")
 
 
 STAGES = [

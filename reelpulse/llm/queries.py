@@ -51,7 +51,7 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encoded_texts(spark: SparkSession, root: str) -> DataFrame:
-    """SentencePiece ids of every document, and whether they decode to exactly its text."""
+    """SentencePiece ids of every document."""
     docs, model = table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model")
     lots = max(docs.count() // TEXTS_PER_LOT, spark.sparkContext.defaultParallelism)
     return piece_encoding.encode(docs, model, lots)
