@@ -231,3 +231,48 @@ def anomalies(
         "count",
         "avg_rate",
     )
+
+
+def anomaly_episodes(
+    typed: DataFrame,
+    films: DataFrame,
+    days: int = DEFAULT_DAYS,
+    min_count: int = DEFAULT_MIN_COUNT,
+    min_mean: float = DEFAULT_MIN_MEAN,
+) -> DataFrame:
+    """``title, episode_start, episode_end, windows, ratings, avg_rate, unique_users`` per anomaly episode.
+
+    Qualifying windows of a title that overlap or touch form one episode.  Its
+    ratings are joined by title and day, so that a much rated title is spread
+    over its days.
+    """
+    seg = window_segments(daily_title_partials(typed, films).withColumn("days", F.lit(check_days(days))))
+    seg = seg.filter(flagged(F.col("n"), F.col("s") / F.col("n"), min_count, min_mean))
+    series = Window.partitionBy("title").orderBy("start")
+    apart = F.col("start") > F.lag("last_start").over(series) + days
+    episodes = (
+        seg.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
+        .withColumn("episode", F.sum("apart").over(series))
+        .groupBy("title", "episode")
+        .agg(
+            F.min("start").alias("first_day"),
+            (F.max("last_start") + days).alias("end_day"),
+            F.sum(F.col("last_start") - F.col("start") + 1).alias("windows"),
+        )
+    )
+    by_day = episodes.withColumn("day", F.explode(F.sequence(F.col("first_day"), F.col("end_day") - 1)))
+    rated = attach_titles(typed.select("film_id", "user_id", "rate", timeutil.utc_day(F.col("event_time")).alias("day")), films)
+    totals = by_day.join(rated, ["title", "day"]).groupBy("title", "first_day", "end_day", "windows").agg(
+        F.count("*").alias("ratings"),
+        F.sum(F.col("rate").cast("decimal(38,0)")).cast("double").alias("s"),
+        F.count_distinct("user_id").alias("unique_users"),
+    )
+    return totals.select(
+        "title",
+        timeutil.iso_local(timeutil.day_instant(F.col("first_day"))).alias("episode_start"),
+        timeutil.iso_local(timeutil.day_instant(F.col("end_day"))).alias("episode_end"),
+        "windows",
+        "ratings",
+        (F.col("s") / F.col("ratings")).alias("avg_rate"),
+        "unique_users",
+    )

@@ -27,7 +27,7 @@ SELECT partition, "offset",
 FROM typed, range(30) AS s(i)"""
 )
 from reelpulse.schemas import ANOMALY_COLUMNS
-from reelpulse.session import configure
+from reelpulse.session import configure, materialize
 from reelpulse.sources import tables, topic
 
 log = logging.getLogger(__name__)
@@ -49,6 +49,19 @@ def rating_anomalies(
     return anomalies.anomalies(means, min_count, min_mean, tz=tz)
 
 
+def anomaly_episodes(
+    spark: SparkSession,
+    root: str,
+    days: int = DEFAULT_DAYS,
+    min_count: int = DEFAULT_MIN_COUNT,
+    min_mean: float = DEFAULT_MIN_MEAN,
+) -> DataFrame:
+    """One alert per title and run of overlapping anomaly windows, with the ratings and users behind it."""
+    anomalies.check_days(days)
+    typed = materialize(inputs.typed(spark, root))
+    return anomalies.anomaly_episodes(typed, inputs.films(spark, root), days, min_count, min_mean)
+
+
 def run_anomalies(
     spark: SparkSession,
     root: str,
