@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,19 @@ from reelpulse.session import written
 HASH_BITS = 32
 TILE_ROWS = 2048
 TASK_ROWS = 60_000
+LEAST_PASSES = 12
+
+
+def passes_for(rows: int, least: float, window: int, recall: float) -> int:
+    """Passes after which a share ``recall`` of isolated pairs with a cosine of ``least`` have met.
+
+    Two rows of a pair meet if they agree in so many leading signs that only
+    about ``window`` of all ``rows`` share them; each sign agrees with a
+    probability of 1 - angle / pi.  The number grows with a small power of ``rows``.
+    """
+    agree = 1 - math.acos(min(least, 1.0)) / math.pi
+    meet = agree ** math.log2(max(rows / window, 1))
+    return max(LEAST_PASSES, math.ceil(math.log(1 - recall) / math.log1p(-meet)) if meet < 1 else 1)
 
 
 def _signatures(rows: DataFrame, passes: int, seed: int) -> DataFrame:
@@ -107,20 +121,26 @@ def _count_links(members: DataFrame, least: float) -> DataFrame:
     return wanted.groupBy("task").applyInPandas(count, "vec_id long, n_links long").groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
 
 
-def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, passes: int = 12, window: int = 40, seed: int = 5) -> DataFrame:
+def near_duplicate_vectors(
+    vectors: DataFrame, least: float = 0.9, passes: int | None = None, window: int = 40, seed: int = 5, recall: float = 0.99
+) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding, ...).
 
     Vectors with a cosine of at least ``least`` are linked.  Each pass sorts
     them by random hashes and compares neighbours at most ``window`` places
     apart; the components of what all passes find are then compared pair by
-    pair, in tiles, to count all their links.  Equal vectors are compared
+    pair, in tiles, to count all their links.  Unless ``passes`` is given, it
+    follows from the number of rows, so that ``recall`` holds for isolated pairs
+    right at the threshold and is higher for closer ones.  Equal vectors are compared
     once and count as linked copies.  component_id is the smallest vec_id
     reachable, and kept marks its row.  Vectors that are null or zero, or hold
     null or non-finite components, link with nothing and are kept.
     """
     distinct = written(usable_vectors(vectors).groupBy("vector", "size").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors")
     order = ["size", "pass", "code", "vec_id"]
-    tasks = distinct.count() * passes // TASK_ROWS + vectors.sparkSession.sparkContext.defaultParallelism
+    n = distinct.count()
+    passes = passes or passes_for(n, least, window, recall)
+    tasks = n * passes // TASK_ROWS + vectors.sparkSession.sparkContext.defaultParallelism
     ordered = _signatures(distinct, passes, seed).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     groups = components(_link_sorted(ordered, window, least)).withColumnRenamed("node", "vec_id")
     counted = _count_links(written(distinct.join(groups, "vec_id"), "members"), least)

@@ -38,6 +38,19 @@ def test_near_duplicate_vectors(spark, clustered):
     assert near_duplicate_vectors(vectors(spark, ODD)).where("kept").count() == len(ODD)
 
 
+def test_isolated_pairs_at_the_threshold(spark):
+    rng = np.random.default_rng(6)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    first, other = unit(rng.standard_normal((600, 64))), rng.standard_normal((600, 64))
+    other = unit(other - (first * other).sum(1, keepdims=True) * first)
+    cosine = rng.uniform(0.9001, 0.92, (600, 1))
+    rows = np.float32([*first, *(cosine * first + np.sqrt(1 - cosine**2) * other), *unit(rng.standard_normal((18_800, 64)))])
+    links = sum(int((part @ rows.T >= 0.9).sum()) for part in np.array_split(rows, 20)) - len(rows)
+    # Few places in a window have the effect of many more rows.
+    found = near_duplicate_vectors(vectors(spark, rows.tolist()), window=5).agg({"n_links": "sum"}).first()[0]
+    assert links >= 1200 and 0.98 * links <= found <= links
+
+
 def test_nearest_neighbours(spark, clustered):
     rows, cosine = clustered
     found = nearest_neighbours(vectors(spark, [*rows, *ODD]), "vec_id % 10 = 0").toPandas()
