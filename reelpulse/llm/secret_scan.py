@@ -12,9 +12,16 @@ from pyspark.sql import functions as F
 from reelpulse.session import written
 
 #: A whole run of key characters, 16 or more, with a digit among them or a known start.
-CANDIDATE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9]|AKIA)[A-Za-z0-9_+/-]{16,}+={0,2}"
+KEY = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9]|AKIA)[A-Za-z0-9_+/-]{16,}+={0,2}"
+NAME = "(?i:pass(?:word|wd|phrase)?|pwd|secret|token|credential|auth|(?:api|access|private)[_ -]?key)"
 #: Words that name a credential, right before its value.
-CREDENTIAL_NAME = r"(?i)(?:pass(?:word|wd|phrase)?|pwd|secret|token|credential|auth|(?:api|access|private)[_ -]?key)\W{0,6}$"
+CREDENTIAL_NAME = NAME + r"\W{0,12}$"
+#: What stands between such a word and a value given to it; at most 12 characters.
+GIVEN = r"""["'`\])]{0,2}[ \t]{0,3}[:=]{1,2}>?[ \t]{0,3}["'`]?"""
+#: A value up to its closing quote, or without quotes and the punctuation after it.
+VALUE = "|".join([rf"(?<={q})[^\s{q}]\S*?(?={q}(?:[^A-Za-z0-9]|$)|\s|$)" for q in "\"'`"] + [r"""(?<!["'`])(?!["'`:=>])\S*[^\s.,;:)\]}>"'`]"""])
+#: A value of any form that is given to a credential name, or a key anywhere; the first two conditions only save time.
+CANDIDATE = rf"""(?:(?<=[:=> \t"'`])(?<=[:=]>?[ \t]{{0,3}}["'`]?)(?<={NAME}{GIVEN})(?:{VALUE})|{KEY})"""
 #: Forms that some service gives to its keys and nothing else has.
 SERVICE_KEY = r"^(?:AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{16,}|sk_live_[A-Za-z0-9]{16,})$"
 UUID = r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
@@ -33,7 +40,7 @@ FEATURES = ["length", "transitions", "digits", "upper", "readable", "path", "in_
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """(doc_id, start, value, before, after): every key-like string with the characters around it, start from 0."""
+    """(doc_id, start, value, before, after): every possible credential with the characters around it, start from 0."""
     parts = (
         docs.where(F.col("text").rlike(CANDIDATE))
         .select("doc_id", F.split("text", CANDIDATE, -1).alias("gaps"), F.regexp_extract_all("text", F.lit(f"({CANDIDATE})"), F.lit(1)).alias("values"))
@@ -44,11 +51,12 @@ def find_candidates(docs: DataFrame) -> DataFrame:
         F.array(F.lit(0)),
         lambda ends, n: F.array_append(ends, F.element_at(ends, -1) + n),
     )
-    return parts.select("doc_id", "gaps", ends.alias("ends"), F.posexplode("values").alias("k", "value")).select(
+    before = F.concat(F.coalesce(F.get("values", F.col("k") - 1), F.lit("")), F.get("gaps", F.col("k")))
+    return parts.select("doc_id", "gaps", "values", ends.alias("ends"), F.posexplode("values").alias("k", "value")).select(
         "doc_id",
         (F.get("ends", F.col("k") + 1) - F.length("value")).alias("start"),
         "value",
-        F.right(F.get("gaps", F.col("k")), F.lit(CONTEXT)).alias("before"),
+        F.right(before, F.lit(CONTEXT)).alias("before"),
         F.left(F.get("gaps", F.col("k") + 1), F.lit(CONTEXT)).alias("after"),
     )
 
@@ -74,12 +82,34 @@ def with_features(candidates: DataFrame) -> DataFrame:
     )
 
 
-def label_by_form(candidates: DataFrame) -> DataFrame:
-    """Labelled findings (label 1 secret, 0 not): the candidates whose form or surroundings leave no doubt."""
+def form_label() -> Column:
+    """1 for a secret, 0 for none, and null where form and surroundings leave a doubt."""
     mixed = F.col("value").rlike("[A-Za-z]") & F.col("value").rlike("[0-9]")
     plain = F.col("value").rlike("^[0-9+/_-]+$") | F.col("value").rlike(UUID) | (F.col("in_address") == 1) | (F.col("readable") > 0.3)
-    label = F.when(F.col("value").rlike(SERVICE_KEY) | ((F.col("named") == 1) & mixed & ~plain), 1.0).when(plain & (F.col("named") == 0), 0.0)
-    return candidates.withColumn("label", label).where("label is not null")
+    return F.when(F.col("value").rlike(SERVICE_KEY) | ((F.col("named") == 1) & mixed & ~plain), 1.0).when(plain & (F.col("named") == 0), 0.0)
+
+
+def label_by_form(candidates: DataFrame) -> DataFrame:
+    """Labelled findings (label 1 secret, 0 not): the candidates whose form or surroundings leave no doubt."""
+    return candidates.withColumn("label", form_label()).where("label is not null")
+
+
+def as_passwords(findings: DataFrame) -> DataFrame:
+    """The secrets of ``findings`` in forms that people choose: short, of letters or digits only, or with signs.
+
+    With them among its examples, a forest doesn't take length or digits for
+    what makes a value a secret where a credential name stands before it.
+    """
+    value = F.col("value")
+    forms = F.array(
+        F.left(value, F.lit(9)),
+        F.translate(F.left(value, F.lit(12)), "0123456789", "ghjkmnpqrs"),
+        F.regexp_replace(value, "[^0-9]", ""),
+        F.concat(F.left(value, F.lit(4)), F.lit("$!"), F.right(value, F.lit(3))),
+    )
+    named = {"before": F.lit("password="), "after": F.lit(" ")}
+    values = findings.where("label = 1").select("doc_id", "start", F.explode(forms).alias("value")).where("value != ''")
+    return with_features(values.withColumns(named)).withColumn("label", F.lit(1.0))
 
 
 def train(findings: DataFrame, sample_rows: int = 20_000, trees: int = 20) -> PipelineModel | None:
@@ -103,27 +133,38 @@ def find_secrets(docs: DataFrame, model: PipelineModel | None = None) -> DataFra
     """(doc_id, start, length, value, probability) of every secret in ``docs`` (doc_id, text, ...).
 
     Without a ``model``, one is trained on the candidates of ``docs`` whose
-    form leaves no doubt; where they don't show both secrets and others, only
-    undoubted secrets are returned.  Each occurrence is a row, also in repeated
+    form leaves no doubt; where they don't show both secrets and others,
+    undoubted secrets and named values are returned.  Each occurrence is a row, also in repeated
     rows.  Null and empty texts have none; other columns are ignored.
     """
     candidates = written(with_features(find_candidates(docs)), "candidates")
-    model = model or train(label_by_form(candidates))
     if model is None:
-        judged = label_by_form(candidates).withColumn("probability", F.col("label"))
+        labelled = label_by_form(candidates)
+        model = train(labelled.unionByName(as_passwords(labelled)))
+    if model is None:
+        judged = candidates.withColumn("probability", F.coalesce(form_label(), "named"))
     else:
         judged = model.transform(candidates).withColumn("probability", vector_to_array("probability")[1])
     return judged.where("probability >= 0.5").select("doc_id", "start", F.length("value").alias("length"), "value", "probability")
 
 
 def redact(docs: DataFrame, secrets: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``docs`` (doc_id, text, ...) with each of ``secrets`` (doc_id, value) in its text replaced by ``mark``.
+    """``docs`` (doc_id, text, ...) with each of ``secrets`` (doc_id, start, length, value) in its text replaced by ``mark``.
 
-    Only texts that hold a key-like string are moved for it.
+    A value that can't be an ordinary word is also replaced wherever else it
+    stands in the text.  Only texts that hold a possible credential are moved
+    for it.  Rows that share a doc_id, or have none, share their secrets.
     """
     held = F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))
-    values = secrets.groupBy(F.col("doc_id").alias("secret_doc_id")).agg(F.collect_set("value").alias("secret_values"))
-    longest_first = F.array_sort("secret_values", lambda a, b: F.length(b) - F.length(a))
-    text = F.aggregate(F.coalesce(longest_first, F.array().cast("array<string>")), F.col("text"), lambda t, v: F.replace(t, v, F.lit(mark)))
-    some = docs.where(held).join(values, F.col("doc_id") == F.col("secret_doc_id"), "left")
-    return docs.where(~held).unionByName(some.withColumn("text", text).select(docs.columns))
+    found = secrets.groupBy(F.col("doc_id").alias("secret_doc_id")).agg(F.collect_set(F.struct("start", "length", "value")).alias("secrets"))
+    some = docs.where(held).join(found, F.col("doc_id").eqNullSafe(F.col("secret_doc_id")), "left")
+    here = F.filter(F.array_sort("secrets"), lambda s: F.substr("text", s["start"] + 1, s["length"]) == s["value"])
+    ends = F.concat(F.array(F.lit(0)), F.transform("secrets_here", lambda s: s["start"] + s["length"]))
+    starts = F.concat(F.transform("secrets_here", lambda s: s["start"]), F.array(F.length("text")))
+    between = F.zip_with(ends, starts, lambda end, start: F.substr("text", end + 1, start - end))
+    no_word = lambda v: (F.length(v) >= 16) | ((F.length(v) >= 8) & v.rlike("[^A-Za-z]"))
+    values = F.filter(F.array_distinct(F.transform("secrets", lambda s: s["value"])), no_word)
+    longest_first = F.array_sort(values, lambda a, b: F.length(b) - F.length(a))
+    text = F.aggregate(longest_first, F.array_join(between, mark), lambda t, v: F.replace(t, v, F.lit(mark)))
+    clean = some.withColumn("secrets_here", here).withColumn("text", F.when(F.col("secrets").isNull(), F.col("text")).otherwise(text))
+    return docs.where(~held).unionByName(clean.select(docs.columns))
