@@ -22,11 +22,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return docs.where(toxicity.toxicity_score(scorer)("text") < 0.5)
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a row_id of its own for every row, written so that it stays the same."""
+    return written(docs.withColumn("row_id", F.monotonically_increasing_id()), "rows")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """``docs`` with only the smallest doc_id of each group of near-duplicates; rows without a doc_id stay."""
-    groups = simhash_dedup.near_duplicates(docs, width=4, radius=4)
-    dropped = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each group of near-duplicates: that of the smallest doc_id, and of its copies the first."""
+    rows = with_row_ids(docs)
+    groups = simhash_dedup.near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"), width=4, radius=4)
+    members = groups.select(F.col("doc_id").alias("row_id"), "component_id").join(rows.select("row_id", "doc_id"), "row_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row_id")
+    return rows.join(kept, "row_id", "left_semi").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
