@@ -39,7 +39,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``docs`` with a mark in place of each secret, and n_chars to match."""
-    clean = secret_scan.redact(docs, secret_scan.find_secrets(docs))
+    rows = with_row_ids(docs).withColumnsRenamed({"doc_id": "given_doc_id", "row_id": "doc_id"})
+    clean = secret_scan.redact(rows, secret_scan.find_secrets(rows))
+    clean = clean.withColumnsRenamed({"doc_id": "row_id", "given_doc_id": "doc_id"}).select(docs.columns)
     if "n_chars" not in docs.columns:
         return clean
     kind = docs.schema["n_chars"].dataType
