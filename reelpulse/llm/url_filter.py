@@ -105,7 +105,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], block_globs: Sequence[st
 
     The longest fitting rule decides; rule names have to be unique.  Without
     one, the URL is blocked if any of ``block_globs`` matches its host and
-    path, written as ``.host/path``, and allowed otherwise.  A null URL, or
+    path, written as ``.host/path`` (``.host/`` without a path), and allowed
+    otherwise.  A null URL, or
     one without ``://``, has an empty host and path; no rule fits it, and it is
     allowed.  Each row is judged by itself, so repeated rows repeat.
     """
@@ -117,6 +118,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], block_globs: Sequence[st
         for part in urls:
             split = [host_and_path(u) for u in part]
             hits = automaton.matches([f".{h}{p}".encode() if h else b"" for h, p in split])
+            if bare := [i for i, (h, p) in enumerate(split) if h and not p]:
+                hits[bare, len(ranked) :] = automaton.matches([f".{split[i][0]}/".encode() for i in bare])[:, len(ranked) :]
             ruled, blocked = hits[:, : len(ranked)], hits[:, len(ranked) :].any(axis=1)
             first = np.where(ruled.any(axis=1), ruled.argmax(axis=1) if ranked else 0, -1)
             yield pd.DataFrame(
