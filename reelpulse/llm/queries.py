@@ -51,10 +51,10 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encoded_texts(spark: SparkSession, root: str) -> DataFrame:
-    """SentencePiece ids of every document."""
+    """SentencePiece ids of every document, and the text that they decode to."""
     docs, model = table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model")
     lots = max(docs.count() // TEXTS_PER_LOT, spark.sparkContext.defaultParallelism)
-    return piece_encoding.encode(docs, model, lots)
+    return piece_encoding.encode(docs, model, lots).withColumn("decoded", piece_encoding.decode("ids", model))
 
 
 def token_totals(spark: SparkSession, root: str) -> DataFrame:
