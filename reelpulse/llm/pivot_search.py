@@ -87,11 +87,11 @@ def _ringed(vectors: DataFrame, pivots: Pivots) -> DataFrame:
 
     @F.pandas_udf("pivot int, distance double")
     def nearest(rows: pd.Series) -> pd.DataFrame:
-        out = pd.DataFrame({"pivot": np.zeros(len(rows), np.int32), "distance": np.zeros(len(rows))})
-        for _, at in rows.groupby(rows.map(len)).indices.items():
+        pivot, distance = np.zeros(len(rows), np.int32), np.zeros(len(rows))
+        for at in rows.groupby(rows.map(len)).indices.values():
             far = pivots.distances(matrix(rows.iloc[at]), query=False)
-            out.iloc[at, 0], out.iloc[at, 1] = far.argmin(1), far.min(1)
-        return out
+            pivot[at], distance[at] = far.argmin(1), far.min(1)
+        return pd.DataFrame({"pivot": pivot, "distance": distance})
 
     ring = F.least(F.floor(F.col("at.distance") / pivots.width), F.lit(RINGS - 1)).cast("int")
     return vectors.withColumn("at", nearest("vector")).select("*", "at.*", ring.alias("ring")).drop("at")

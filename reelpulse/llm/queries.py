@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelpulse.llm import license_scan, nearest, packing, piece_encoding, secret_scan, simhash_dedup, token_counts, toxicity, url_filter, vector_dedup
+from reelpulse.llm import collocations, license_scan, nearest, packing, piece_encoding, pivot_search, secret_scan, simhash_dedup, token_counts, toxicity, url_filter, vector_dedup
 from reelpulse.llm.url_filter import Rule
 
 #: Tokens per training sequence.
@@ -45,6 +45,12 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return nearest.nearest_neighbours(table(spark, root, "embeddings"), "vec_id % 50 = 0", k=5)
 
 
+def largest_products(spark: SparkSession, root: str) -> DataFrame:
+    """The five embeddings with the largest inner product with every fiftieth one, in steps of 1/256."""
+    vectors = table(spark, root, "embeddings").withColumn("vector", pivot_search.quantised("embedding", 256))
+    return pivot_search.largest_products(vectors, "vec_id % 50 = 0", k=5)
+
+
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-duplicate embeddings, and how many links each has."""
     return vector_dedup.near_duplicate_vectors(table(spark, root, "embeddings"), least=0.9)
@@ -98,3 +104,8 @@ def toxic_texts(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score_texts(docs, scorer).select(
         "doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def typical_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words attract each other most."""
+    return collocations.collocations(table(spark, root, "documents"))
