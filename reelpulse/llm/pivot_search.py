@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from reelpulse.llm.vectors import matrix, runs
 from reelpulse.session import written
 
-#: Rings around each pivot, at most.
-RINGS = 32
+#: Candidates in a ring, about, so long as there are at most PIVOTS pivots with RINGS rings each.
+RING_ROWS = 2048
+PIVOTS, RINGS = 64, 32
 #: Candidates of a ring that one group compares; larger rings are dealt to several groups.
 CHUNK_ROWS = 8192
 #: Vectors from which the pivots and the rings' width are chosen.
@@ -50,6 +51,7 @@ class Pivots:
 
     points: dict[int, np.ndarray]
     longest: float  # squared length of the longest candidate
+    rings: int  # around each pivot
     width: float  # of a ring
 
     def distances(self, rows: np.ndarray, query: bool) -> np.ndarray:
@@ -64,8 +66,14 @@ class Pivots:
         return np.sqrt(np.maximum(far, 0))
 
 
-def choose_pivots(vectors: DataFrame, n: int) -> Pivots:
-    """Up to ``n`` pivots, each far from those before, among a bounded sample of ``vectors`` (vec_id, vector, size)."""
+def choose_pivots(vectors: DataFrame) -> Pivots:
+    """Pivots for ``vectors`` (vec_id, vector, size), each far from those before, from a bounded sample.
+
+    There are about as many pivots as rings around each.
+    """
+    places = vectors.count() / RING_ROWS
+    n = min(PIVOTS, int(places**0.5) + 1)
+    rings = min(RINGS, int(places / n) + 1)
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     longest = float(vectors.agg(F.max(square)).first()[0] or 0)
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).select("vector", "size").toPandas()
@@ -79,7 +87,7 @@ def choose_pivots(vectors: DataFrame, n: int) -> Pivots:
             nearest = np.minimum(nearest, ((rows - rows[chosen[-1]]) ** 2).sum(1))
         points[int(size)] = rows[chosen]
         distance.append(np.sqrt(nearest))
-    return Pivots(points, longest, float(max((d.max() for d in distance), default=0) / RINGS) or 1.0)
+    return Pivots(points, longest, rings, float(max((d.max() for d in distance), default=0) / rings) or 1.0)
 
 
 def _ringed(vectors: DataFrame, pivots: Pivots) -> DataFrame:
@@ -93,7 +101,7 @@ def _ringed(vectors: DataFrame, pivots: Pivots) -> DataFrame:
             pivot[at], distance[at] = far.argmin(1), far.min(1)
         return pd.DataFrame({"pivot": pivot, "distance": distance})
 
-    ring = F.least(F.floor(F.col("at.distance") / pivots.width), F.lit(RINGS - 1)).cast("int")
+    ring = F.least(F.floor(F.col("at.distance") / pivots.width), F.lit(pivots.rings - 1)).cast("int")
     return vectors.withColumn("at", nearest("vector")).select("*", "at.*", ring.alias("ring")).drop("at")
 
 
@@ -163,7 +171,7 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def largest_products(vectors: DataFrame, is_query: str, k: int = 5, pivots: int = 64) -> DataFrame:
+def largest_products(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     """(query_id, rank, vec_id, score): the k vectors with the largest inner product with each query, exactly.
 
     ``vectors`` has (vec_id, vector, ...), with whole-number components;
@@ -181,9 +189,9 @@ def largest_products(vectors: DataFrame, is_query: str, k: int = 5, pivots: int
     copies = Window.partitionBy("vector").orderBy("vec_id")
     few = usable.withColumn("copy", F.dense_rank().over(copies)).where(F.col("copy") <= k + 1).drop("copy").distinct()
     candidates = written(few, "candidates")
-    index = choose_pivots(candidates, pivots)
+    index = choose_pivots(candidates)
     ringed = written(_ringed(candidates, index), "rings")
-    # One row for each pivot and ring: at most pivots * RINGS for each size of vector.
+    # One row for each pivot and ring: at most PIVOTS * RINGS for each size of vector.
     rings = ringed.groupBy("size", "pivot", "ring").agg(F.count("*").alias("n"), F.min("distance").alias("low"), F.max("distance").alias("high")).toPandas()
     rings["id"], rings["chunks"] = np.arange(len(rings)), -(-rings["n"] // CHUNK_ROWS)
     table = F.broadcast(vectors.sparkSession.createDataFrame(rings[["size", "pivot", "ring", "id", "chunks"]], "size int, pivot int, ring int, id int, chunks int"))

@@ -1,6 +1,7 @@
 """The search for largest inner products against all products of small made-up tables."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from reelpulse.llm import pivot_search
@@ -24,8 +25,9 @@ def expected(vectors, every, k=5):
     return out
 
 
-@pytest.mark.parametrize("chunk", [7, 8192])
-def test_equals_all_products(spark, monkeypatch, chunk):
+@pytest.mark.parametrize("ring, chunk", [(8, 5), (2048, 8192)])
+def test_equals_all_products(spark, monkeypatch, ring, chunk):
+    monkeypatch.setattr(pivot_search, "RING_ROWS", ring)
     monkeypatch.setattr(pivot_search, "CHUNK_ROWS", chunk)
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((12, 6))
@@ -48,10 +50,8 @@ def test_rings_are_ruled_out():
     rng = np.random.default_rng(1)
     rows = np.round(256 * np.concatenate([c + 0.02 * rng.standard_normal((200, 3)) for c in np.eye(3) * 4]))
     points = {3: np.column_stack([rows[::200], np.sqrt((rows * rows).sum(1).max() - (rows[::200] ** 2).sum(1))])}
-    index = pivot_search.Pivots(points, float((rows * rows).sum(1).max()), 1.0)
+    index = pivot_search.Pivots(points, float((rows * rows).sum(1).max()), 1, 1.0)
     far = index.distances(rows, query=False)
-    import pandas as pd
-
     near = pd.DataFrame({"pivot": far.argmin(1), "distance": far.min(1)}).groupby("pivot")["distance"].agg(["min", "max"]).reset_index()
     bound = pivot_search._bounds(index, near.rename(columns={"min": "low", "max": "high"}), rows)
     product = rows @ rows.T
