@@ -163,9 +163,13 @@ def qualifying_windows(
     Thresholds are applied to whole segments of equal totals before they are
     expanded, so only qualifying windows are ever materialised.
     """
-    seg = window_segments(partials.withColumn("days", F.lit(check_days(days))))
-    seg = seg.filter(flagged(F.col("n"), F.col("s") / F.col("n"), min_count, min_mean))
-    return _window_rows(expand_segments(seg), days)
+    return segment_windows(window_segments(partials.withColumn("days", F.lit(check_days(days)))), days, min_count, min_mean)
+
+
+def segment_windows(segments: DataFrame, days: int, min_count: int, min_mean: float) -> DataFrame:
+    """The windows of ``segments`` that meet both thresholds, as :func:`qualifying_windows` returns them."""
+    kept = segments.filter(flagged(F.col("n"), F.col("s") / F.col("n"), min_count, min_mean))
+    return _window_rows(expand_segments(kept), days)
 
 
 def qualifying_windows_by_setting(partials: DataFrame, settings: DataFrame) -> DataFrame:

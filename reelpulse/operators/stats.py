@@ -19,6 +19,10 @@ from reelpulse.operators.enrich import attach_titles
 from reelpulse.schemas import STATS_COLUMNS
 
 
+#: Registers of a distinct-user sketch, as a power of two.
+SKETCH_LOG_REGISTERS = 14
+
+
 def with_stats_window(df: DataFrame, days: int = STATS_WINDOW_DAYS) -> DataFrame:
     """Add ``wstart``: first UTC day (days since epoch) of the rating's window."""
     day = timeutil.utc_day(F.col("event_time"))
@@ -62,7 +66,7 @@ def window_aggregates(typed: DataFrame, distinct_users: str | None = "exact") ->
     """``film_id, wstart, count_rate, sum_rate[, unique_users]`` per film and window.
 
     ``distinct_users``: ``"exact"`` (count_distinct), ``"approx"``
-    (HyperLogLog++ capped by the rating count) or ``None``.
+    (a mergeable sketch) or ``None``.
     """
     w = with_stats_window(typed).select("film_id", "wstart", "user_id", "rate")
     aggs = [
@@ -72,7 +76,8 @@ def window_aggregates(typed: DataFrame, distinct_users: str | None = "exact") ->
     if distinct_users == "exact":
         aggs.append(F.count_distinct("user_id").alias("unique_users"))
     elif distinct_users == "approx":
-        aggs.append(F.approx_count_distinct("user_id", 0.01).alias("unique_users_approx"))
+        sketch = F.hll_sketch_agg("user_id", SKETCH_LOG_REGISTERS)
+        aggs.append(F.hll_sketch_estimate(sketch).alias("unique_users_approx"))
     return w.groupBy("film_id", "wstart").agg(*aggs)
 
 
@@ -127,9 +132,9 @@ def window_distinct_users(typed: DataFrame) -> DataFrame:
 def film_stats_approx_users(typed: DataFrame, films: DataFrame) -> DataFrame:
     """Final statistics with an approximate distinct-user count.
 
-    HyperLogLog++ at 1% relative standard deviation keeps the estimate well
-    inside a 5% error; small counts are exact in its sparse mode.  The
-    estimate is capped by the rating count, which it can never exceed.
+    A sketch of 2^14 registers has a relative standard error of 0.8 %.  While
+    a film has few users it lists them, in a few bytes, so that small counts are as good as
+    exact.  The estimate is capped by the rating count, which it can never exceed.
     """
     agg = window_aggregates(typed, "approx").withColumn(
         "unique_users_approx", F.least(F.col("unique_users_approx"), F.col("count_rate"))

@@ -63,16 +63,14 @@ def film_stats_final(spark: SparkSession, root: str) -> DataFrame:
     return stats.film_stats_final(inputs.typed(spark, root), inputs.films(spark, root))
 
 
-def running_stats(
-    typed: DataFrame, films: DataFrame, chunk_seconds: int = running.DEFAULT_CHUNK_SECONDS
-) -> DataFrame:
+def running_stats(typed: DataFrame, films: DataFrame, chunks: int | None = None) -> DataFrame:
     """The running statistics log over typed ratings in topic arrival order."""
     w = stats.with_stats_window(typed)
     out = running.running_totals(
         w,
         group_cols=["film_id", "wstart"],
         order_cols=["broker_ts", "partition", "offset"],
-        chunk_exprs=[running.broker_time_chunk(chunk_seconds)],
+        chunks=chunks,
     )
     return enrich.attach_titles(out, films).select(
         "partition",
@@ -86,11 +84,9 @@ def running_stats(
     )
 
 
-def film_stats_running(
-    spark: SparkSession, root: str, chunk_seconds: int = running.DEFAULT_CHUNK_SECONDS
-) -> DataFrame:
+def film_stats_running(spark: SparkSession, root: str) -> DataFrame:
     """Running statistics: one cumulative row per valid rating, in arrival order."""
-    return running_stats(inputs.typed(spark, root), inputs.films(spark, root), chunk_seconds)
+    return running_stats(inputs.typed(spark, root), inputs.films(spark, root))
 
 
 def run_film_stats(spark: SparkSession, root: str, mode: str, store: str | None = None) -> DataFrame:

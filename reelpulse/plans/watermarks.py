@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelpulse.operators import watermark
-from reelpulse.operators.running import DEFAULT_CHUNK_SECONDS
 from reelpulse.plans import inputs
 from reelpulse.plans.reference_sql import TYPED
 
@@ -56,17 +55,16 @@ def event_watermark(
     spark: SparkSession,
     root: str,
     delay_seconds: int = watermark.STATS_DELAY_SECONDS,
-    chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
 ) -> DataFrame:
     """Per rating, the watermark in force on arrival and whether the rating is behind it."""
-    return watermark.event_watermark(inputs.typed(spark, root), delay_seconds, chunk_seconds)
+    return watermark.event_watermark(inputs.typed(spark, root), delay_seconds)
 
 
-def late_data_policy(spark: SparkSession, root: str, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def late_data_policy(spark: SparkSession, root: str) -> DataFrame:
     """Per film and window, ratings arriving while it is open versus after it may have closed."""
-    return watermark.late_data_policy(inputs.typed(spark, root), chunk_seconds=chunk_seconds)
+    return watermark.late_data_policy(inputs.typed(spark, root))
 
 
-def emit_on_close(spark: SparkSession, root: str, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def emit_on_close(spark: SparkSession, root: str) -> DataFrame:
     """The message that makes each film window's final row due."""
-    return watermark.emit_on_close(inputs.typed(spark, root), chunk_seconds=chunk_seconds)
+    return watermark.emit_on_close(inputs.typed(spark, root))

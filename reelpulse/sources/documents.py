@@ -56,6 +56,18 @@ def exists(spark: SparkSession, location: str) -> bool:
     return fs.exists(path)
 
 
+def delete(spark: SparkSession, location: str) -> None:
+    """Remove a folder; only for folders that the caller made itself."""
+    fs, path, _ = _fs(spark, location)
+    fs.delete(path, True)
+
+
+def size(spark: SparkSession, location: str) -> int:
+    """Bytes of all files at ``location``."""
+    fs, path, _ = _fs(spark, location)
+    return fs.getContentSummary(path).getLength()
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -6,30 +6,18 @@ attaches sources, sinks and checkpoints.
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelpulse.functions import codecs, timeutil
-from reelpulse.operators import anomalies, enrich, ratings
+from reelpulse.operators import enrich, ratings
 from reelpulse.schemas import ANOMALY_COLUMNS
 
-# Ship this module's state functions by value, so executors need not have
-# the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 STATS_DELAY = "1 day"
-ANOMALY_DELAY = "6 hours"
 STATS_WINDOW = "31 days"
 
 
-def windowed_ratings(messages: DataFrame, delay: str, duration: str, slide: str | None = None) -> DataFrame:
+def windowed_ratings(messages: DataFrame, delay: str, duration: str) -> DataFrame:
     """Typed ratings with a watermark, a window struct ``w`` and redeliveries removed.
 
     The raw event time is left out after windowing, so lateness is judged by
@@ -37,9 +25,8 @@ def windowed_ratings(messages: DataFrame, delay: str, duration: str, slide: str
     window is open.
     """
     typed = ratings.typed_ratings(messages, deduplicate=False).withWatermark("event_time", delay)
-    window = F.window("event_time", duration, slide) if slide else F.window("event_time", duration)
     cols = [c for c in typed.columns if c != "event_time"]
-    return typed.select(*cols, window.alias("w")).dropDuplicates(["partition", "offset", "w"])
+    return typed.select(*cols, F.window("event_time", duration).alias("w")).dropDuplicates(["partition", "offset", "w"])
 
 
 def _stats_columns(df: DataFrame) -> list:
@@ -52,224 +39,20 @@ def _stats_columns(df: DataFrame) -> list:
 
 
 def final_stats(messages: DataFrame, films: DataFrame, delay: str = STATS_DELAY) -> DataFrame:
-    """Final statistics, one row per film and window once the watermark closes it (append mode)."""
-    rows = windowed_ratings(messages, delay, STATS_WINDOW)
-    agg = rows.groupBy("film_id", "w").agg(
-        F.count("*").alias("count_rate"),
-        F.sum(F.col("rate").cast("double")).alias("sum_rate"),
-        F.size(F.collect_set("user_id")).cast("bigint").alias("unique_users"),
-    )
-    titled = enrich.attach_titles(agg, films)
-    return titled.select(*_stats_columns(titled), "count_rate", "sum_rate", "unique_users")
-
-
-RUNNING_OUT = T.StructType(
-    [
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("id", T.LongType()),
-        T.StructField("title", T.StringType()),
-        T.StructField("month", T.StringType()),
-        T.StructField("count_rate", T.LongType()),
-        T.StructField("sum_rate", T.DoubleType()),
-        T.StructField("unique_users", T.LongType()),
-    ]
-)
-RUNNING_STATE = T.StructType(
-    [
-        T.StructField("n", T.LongType()),
-        T.StructField("s", T.DoubleType()),
-        T.StructField("users", T.ArrayType(T.LongType())),
-    ]
-)
-
-
-def _running_group(key, batches, state: GroupState):
-    """Cumulative rows for one (film, window) group; state expires with the window.
-
-    Groups are usually a handful of rows per micro-batch, so the loop works
-    on NumPy arrays and a Python set rather than on pandas operations.
-    """
-    film_id, end_ms = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    n, s, users = state.get if state.exists else (0, 0.0, None)
-    seen = set(users) if users is not None else set()
-    frames = list(batches)
-    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    part = pdf["partition"].to_numpy()
-    off = pdf["offset"].to_numpy()
-    uid = pdf["user_id"].to_numpy()
-    rate = pdf["rate"].to_numpy()
-    order = np.lexsort((off, part, pdf["broker_ts"].to_numpy())) if len(pdf) > 1 else np.zeros(1, dtype=np.int64)
-    counts = np.empty(len(order), dtype=np.int64)
-    sums = np.empty(len(order), dtype=np.float64)
-    uniques = np.empty(len(order), dtype=np.int64)
-    for j, i in enumerate(order):
-        n += 1
-        s += float(rate[i])
-        seen.add(int(uid[i]))
-        counts[j], sums[j], uniques[j] = n, s, len(seen)
-    state.update((int(n), float(s), list(seen)))
-    state.setTimeoutTimestamp(max(int(end_ms), state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame(
-        {
-            "partition": part[order].astype(np.int32),
-            "offset": off[order],
-            "id": np.full(len(order), film_id, dtype=np.int64),
-            "title": pdf["title"].to_numpy()[order],
-            "month": pdf["month"].to_numpy()[order],
-            "count_rate": counts,
-            "sum_rate": sums,
-            "unique_users": uniques,
-        }
-    )
-
-
-BUCKET_STATE = T.StructType(
-    [
-        T.StructField("films", T.ArrayType(T.LongType())),
-        T.StructField("n", T.ArrayType(T.LongType())),
-        T.StructField("s", T.ArrayType(T.DoubleType())),
-        T.StructField("user_films", T.ArrayType(T.LongType())),
-        T.StructField("users", T.ArrayType(T.LongType())),
-    ]
-)
+    """Final statistics, one row per film and window once the watermark closes it (append mode).
 
-
-def _running_bucket(key, batches, state: GroupState):
-    """Cumulative rows for the films of one (hash bucket, window) group.
-
-    State holds, per film of the bucket, its count, sum and distinct users;
-    it expires with the window.
-    """
-    _, end_ms = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    per_film = {}
-    if state.exists:
-        films, ns, ss, ufs, us = state.get
-        for f, n, s in zip(films, ns, ss):
-            per_film[f] = [n, s, set()]
-        for f, u in zip(ufs, us):
-            per_film[f][2].add(u)
-    frames = list(batches)
-    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    part = pdf["partition"].to_numpy()
-    off = pdf["offset"].to_numpy()
-    fid = pdf["film_id"].to_numpy()
-    uid = pdf["user_id"].to_numpy()
-    rate = pdf["rate"].to_numpy()
-    order = np.lexsort((off, part, pdf["broker_ts"].to_numpy()))
-    counts = np.empty(len(order), dtype=np.int64)
-    sums = np.empty(len(order), dtype=np.float64)
-    uniques = np.empty(len(order), dtype=np.int64)
-    for j, i in enumerate(order):
-        g = per_film.get(int(fid[i]))
-        if g is None:
-            g = per_film[int(fid[i])] = [0, 0.0, set()]
-        g[0] += 1
-        g[1] += float(rate[i])
-        g[2].add(int(uid[i]))
-        counts[j], sums[j], uniques[j] = g[0], g[1], len(g[2])
-    films = list(per_film)
-    state.update(
-        (
-            films,
-            [per_film[f][0] for f in films],
-            [per_film[f][1] for f in films],
-            [f for f in films for _ in per_film[f][2]],
-            [u for f in films for u in per_film[f][2]],
-        )
-    )
-    state.setTimeoutTimestamp(max(int(end_ms), state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame(
-        {
-            "partition": part[order].astype(np.int32),
-            "offset": off[order],
-            "id": fid[order],
-            "title": pdf["title"].to_numpy()[order],
-            "month": pdf["month"].to_numpy()[order],
-            "count_rate": counts,
-            "sum_rate": sums,
-            "unique_users": uniques,
-        }
-    )
-
-
-# State groups per window for the running statistics: films are hashed into
-# this many buckets, each holding its films' counts, sums and user sets.
-DEFAULT_STATE_BUCKETS = 64
-
-
-def running_stats(
-    messages: DataFrame, films: DataFrame, delay: str = STATS_DELAY, buckets: int | None = DEFAULT_STATE_BUCKETS
-) -> DataFrame:
-    """One cumulative statistics row per counted rating, emitted in the batch that carries it.
-
-    State is grouped by (film hash bucket, window) so that each call of the
-    state function serves many films; ``buckets=None`` keeps one state group
-    per (film, window).  More buckets shrink the state rewritten per
-    micro-batch; fewer cut the per-group overhead.  State expires once the
-    watermark passes the window's end.
+    State is one small row for each film, window and user, spread over all
+    tasks however popular the film is; closed windows are then summed by film.
     """
     rows = windowed_ratings(messages, delay, STATS_WINDOW)
-    titled = enrich.attach_titles(rows, films)
-    keyed = titled.select(
-        "partition",
-        "offset",
-        "broker_ts",
-        "film_id",
-        "user_id",
-        "rate",
-        "title",
-        "w",
-        timeutil.month_label(timeutil.utc_day(F.col("w.start"))).alias("month"),
-        F.unix_millis(F.col("w.end")).alias("end_ms"),
-    )
-    if buckets:
-        keyed = keyed.withColumn("bucket", F.pmod(F.xxhash64("film_id"), F.lit(buckets)))
-        return keyed.groupBy("bucket", "end_ms").applyInPandasWithState(
-            _running_bucket,
-            outputStructType=RUNNING_OUT,
-            stateStructType=BUCKET_STATE,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
-    return keyed.groupBy("film_id", "end_ms").applyInPandasWithState(
-        _running_group,
-        outputStructType=RUNNING_OUT,
-        stateStructType=RUNNING_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+    by_user = rows.groupBy("film_id", "w", "user_id").agg(
+        F.count("*").alias("n"), F.sum(F.col("rate").cast("decimal(19,0)")).alias("s")
     )
-
-
-def anomalies_stream(
-    messages: DataFrame,
-    films: DataFrame,
-    days: int = anomalies.DEFAULT_DAYS,
-    min_count: int = anomalies.DEFAULT_MIN_COUNT,
-    min_mean: float = anomalies.DEFAULT_MIN_MEAN,
-    delay: str = ANOMALY_DELAY,
-) -> DataFrame:
-    """Anomaly rows, each title window decided once when the watermark passes its end."""
-    anomalies.check_days(days)
-    rows = windowed_ratings(messages, delay, f"{days} days", "1 day")
-    titled = enrich.attach_titles(rows, films)
-    agg = titled.groupBy("title", "w").agg(
-        F.count("*").alias("count"), F.sum(F.col("rate").cast("double")).alias("rate_sum")
-    )
-    avg = F.col("rate_sum") / F.col("count")
-    return agg.filter(anomalies.flagged(F.col("count"), avg, min_count, min_mean)).select(
-        timeutil.iso_local(F.col("w.start")).alias("window_start"),
-        timeutil.iso_local(F.col("w.end")).alias("window_end"),
-        "title",
-        "count",
-        avg.alias("avg_rate"),
+    agg = by_user.groupBy("film_id", "w").agg(
+        F.sum("n").alias("count_rate"), F.sum("s").cast("double").alias("sum_rate"), F.count("*").alias("unique_users")
     )
+    titled = enrich.attach_titles(agg, films)
+    return titled.select(*_stats_columns(titled), "count_rate", "sum_rate", "unique_users")
 
 
 def anomaly_messages(anomaly_rows: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def test_running_statistics_log(spark):
 
 def test_running_statistics_with_tiny_chunks(spark):
     typed, films = _golden(spark)
-    rows = stats_jobs.running_stats(typed, films, chunk_seconds=1).orderBy("offset").collect()
+    rows = stats_jobs.running_stats(typed, films, chunks=3).orderBy("offset").collect()
     assert [tuple(r)[2:] for r in rows] == RUNNING
 
 
@@ -106,7 +106,7 @@ def test_chunked_running_totals_match_a_plain_window(spark, small):
     """The two-level prefix sum equals one window over each whole group."""
     typed = stats.with_stats_window(inputs.typed(spark, small))
     order = ["broker_ts", "partition", "offset"]
-    got = running.running_totals(typed, ["film_id", "wstart"], order, [running.broker_time_chunk(5)])
+    got = running.running_totals(typed, ["film_id", "wstart"], order, chunks=7)
     w = Window.partitionBy("film_id", "wstart").orderBy(*order)
     first = F.row_number().over(Window.partitionBy("film_id", "wstart", "user_id").orderBy(*order)) == 1
     plain = typed.withColumn("first", first.cast("long")).select(
@@ -138,3 +138,16 @@ def test_mode_is_checked():
 
     with pytest.raises(ValueError):
         stats_jobs.check_mode("B")
+
+
+def test_numbers_without_gaps(spark):
+    rows = spark.range(500).selectExpr("id % 3 as busy", "id")
+    found = running.numbered(rows, ["busy", "id"], "place", chunks=6).orderBy("place").collect()
+    assert [r.place for r in found] == [*range(500)]
+    assert [(r.busy, r.id) for r in found] == sorted((i % 3, i) for i in range(500))
+
+
+def test_one_busy_minute_fills_several_chunks(spark):
+    rows = messages(spark, [f"2003-01-{1 + i % 9:02d},1,{i},4" for i in range(50)])
+    chunked = running.in_chunks(rows, ["broker_ts", "partition", "offset"], chunks=5)
+    assert chunked.select(running.CHUNK).distinct().count() > 3
