@@ -1,22 +1,25 @@
-"""Result stores: document sink and scans, log compaction, rebuilds and
+"""Result stores: document sink and scans, log compaction, rebuilds, repairs and
 incremental upserts of the statistics table."""
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelpulse.functions import codecs, timeutil
-from reelpulse.operators import ratings, stats
-from reelpulse.operators.enrich import attach_titles, sized_for_broadcast
+from reelpulse.operators import ratings, stats, watermark
+from reelpulse.operators.enrich import attach_titles
 from reelpulse.plans import anomalies as anomaly_jobs
 from reelpulse.plans import inputs
 from reelpulse.plans import statistics as stats_jobs
-from reelpulse.schemas import ANOMALY, STATS, STATS_COLUMNS
+from reelpulse.schemas import ANOMALY, STATS_COLUMNS, STATS_DOCUMENT
 from reelpulse.session import work_path
-from reelpulse.sources import documents, topic
+from reelpulse.sources import documents, tables, topic
+from reelpulse.streaming import jobs as streams
 
 
 def stats_document_sink(spark: SparkSession, root: str, store: str | None = None, mode: str = "C") -> DataFrame:
@@ -69,101 +72,151 @@ def anomaly_feed_scan(spark: SparkSession, root: str, topic_location: str | None
     return decode_anomalies(topic.read_published(spark, topic_location))
 
 
-def film_stats_rebuild(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+def film_stats_rebuild(spark: SparkSession, root: str, store: str | None = None, keep: int = 2) -> DataFrame:
     """Replace the statistics store's content with a fresh computation.
 
     The new result is written as a complete snapshot first and then made
     current, so a failed run leaves the previous result in force and readers
-    never see a mix.  Returns the store read back.
+    never see a mix.  Of this process's results the newest ``keep`` stay.
+    Returns the store read back.
     """
     store = store or work_path(spark, "stats-rebuild")
-    documents.replace_snapshot(stats_jobs.film_stats_final(spark, root), store)
+    documents.replace_snapshot(stats_jobs.film_stats_final(spark, root), store, keep)
     return documents.read_snapshot(spark, store).select(*STATS_COLUMNS)
 
 
-# -- incremental upserts --------------------------------------------------------
+# -- repair of streamed statistics ------------------------------------------------
+
+REPAIRED = T.StructType([*STATS_DOCUMENT, T.StructField("added", T.LongType())])
+
+
+def repaired_statistics(spark: SparkSession, stored: DataFrame, corrections: str) -> DataFrame:
+    """``stored`` statistics with the rows that ``corrections`` replaces, and how many ratings each has ``added``."""
+    better = documents.read_snapshot(spark, corrections, REPAIRED).drop("_id")
+    kept = stored.select(*STATS_COLUMNS).join(better, ["id", "month"], "left_anti")
+    rows = kept.withColumn("added", F.lit(0).cast("bigint")).unionByName(better)
+    return rows.select(*STATS_COLUMNS, "added")
+
+
+def repair_late_ratings(typed: DataFrame, films: DataFrame, stored: DataFrame, corrections: str) -> int:
+    """Correct streamed statistics for ratings that came after their window had closed.
 
-INCREMENTAL_STATS = "stats"
-INCREMENTAL_USERS = "users"
-INCREMENTAL_OFFSETS = "offsets"
+    ``stored`` holds the stream's documents.  Every closed window is computed
+    anew from ``typed`` and compared with what the store shows; only rows that
+    differ are written, in one step, to the snapshot store ``corrections``.  A run
+    that fails before that changes nothing, nor does one that finds no difference.
+    Returns the number of rows corrected.
+    """
+    spark = typed.sparkSession
+    exact = watermark.closed_windows(stats.film_stats_with_window(typed, films), typed)
+    key, measures = ["id", "month"], ["title", "count_rate", "sum_rate", "unique_users"]
+    shown = repaired_statistics(spark, stored, corrections)
+    streamed = stored.select(*key, F.col("count_rate").alias("streamed"))
+    same = F.struct(*[F.col(f"e.{c}") for c in measures]).eqNullSafe(F.struct(*[F.col(f"s.{c}") for c in measures]))
+    differing = exact.alias("e").join(shown.alias("s"), key, "left").where(~same).select(*key, *[f"e.{c}" for c in measures])
+    added = (F.col("count_rate") - F.coalesce("streamed", F.lit(0))).alias("added")
+    changed = differing.join(streamed, key, "left").select(*STATS_COLUMNS, added).persist()
+    try:
+        corrected = changed.count()
+        if corrected:
+            earlier = documents.read_snapshot(spark, corrections, REPAIRED).drop("_id").join(changed, key, "left_anti")
+            documents.replace_snapshot(earlier.unionByName(changed), corrections, columns=[*STATS_COLUMNS, "added"])
+        return corrected
+    finally:
+        changed.unpersist()
 
 
-def _current_version(spark: SparkSession, state: str) -> str | None:
-    return documents._read_pointer(spark, state)
+def film_stats_late_repair(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """The streamed statistics of the topic after their repair: one exact row for each closed film window."""
+    work = work or work_path(spark, "late-repair")
+    typed, films = inputs.typed(spark, root), inputs.films(spark, root)
+    streamed = streams.final_stats_over(spark, tables.table_path(root, tables.RATING_MESSAGES), films, work)
+    repair_late_ratings(typed, films, streamed, f"{work}/corrections")
+    return repaired_statistics(spark, streamed, f"{work}/corrections")
 
 
-def incremental_update(spark: SparkSession, messages: DataFrame, films: DataFrame, state: str) -> str:
-    """Fold messages not yet processed into the statistics table kept under ``state``.
+# -- incremental upserts --------------------------------------------------------
 
-    The table is keyed by (film id, window); a run adds the counts and sums
-    of new ratings and the users new to each window (the set of (film,
-    window, user) seen so far is kept beside the table for exact distinct
-    counts), then records the last processed offset of every partition.  The
-    run writes a complete new version and switches the pointer last, so a
-    failed run leaves table and offsets as they were.  Returns the version.
+#: Per window: each film's statistics, and what each of its users gave.
+STATS_PART, USERS_PART = "stats", "users"
+WINDOW_STATS = "film_id bigint, wstart bigint, count_rate bigint, sum_rate double, unique_users bigint"
+WINDOW_USERS = "film_id bigint, wstart bigint, user_id bigint, n bigint, s double"
+MANIFEST = "wstart bigint, version string"
+OFFSETS = "partition int, last_offset bigint"
+
+
+@dataclass
+class IncrementalState:
+    """What the last completed run recorded: the version that holds each window, and each partition's last offset."""
+
+    windows: dict[int, str]
+    offsets: dict[int, int]
+
+    @classmethod
+    def read(cls, spark: SparkSession, state: str) -> IncrementalState:
+        """One row for each 31-day window and topic partition, so both fit into the driver."""
+        version = documents.current_snapshot(spark, state)
+        if version is None:
+            return cls({}, {})
+        windows = spark.read.schema(MANIFEST).parquet(f"{state}/{version}/manifest").collect()
+        offsets = spark.read.schema(OFFSETS).parquet(f"{state}/{version}/offsets").collect()
+        return cls({r["wstart"]: r["version"] for r in windows}, {r["partition"]: r["last_offset"] for r in offsets})
+
+    def rows(self, spark: SparkSession, state: str, part: str, schema: str, only: list[int] | None = None) -> DataFrame:
+        """The table ``part`` of all windows, or of ``only`` those given."""
+        held = {w: v for w, v in self.windows.items() if only is None or w in only}
+        if not held:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*[f"{state}/{v}/{part}/window={w}" for w, v in held.items()])
+
+    def unread(self, messages: DataFrame) -> DataFrame:
+        """``messages`` after the recorded offsets; the condition reaches the scan."""
+        later = ~F.col("partition").isin(*self.offsets) if self.offsets else F.lit(True)
+        for partition, last in self.offsets.items():
+            later |= (F.col("partition") == partition) & (F.col("offset") > last)
+        return messages.where(later)
+
+
+def incremental_update(spark: SparkSession, messages: DataFrame, state: str) -> None:
+    """Fold messages not yet processed into the statistics kept under ``state``.
+
+    A run reads only messages after the last recorded offset of their partition, and
+    rewrites only the 31-day windows that these touch; a manifest says which version
+    holds each window.  It becomes current last, so that a failed run leaves
+    statistics and offsets as they were.
     """
-    version = _current_version(spark, state)
-    typed = ratings.typed_ratings(messages)
-    seen_offsets = None
-    if version:
-        seen_offsets = spark.read.parquet(f"{state}/{version}/{INCREMENTAL_OFFSETS}")
-        bounds = sized_for_broadcast(seen_offsets.withColumnRenamed("last_offset", "_last"))
-        typed = typed.join(bounds, "partition", "left").filter(
-            F.col("_last").isNull() | (F.col("offset") > F.col("_last"))
-        ).drop("_last")
-    new = stats.with_stats_window(typed).select("partition", "offset", "film_id", "wstart", "user_id", "rate")
-    new = new.persist()
+    known = IncrementalState.read(spark, state)
+    unread = known.unread(messages)
+    last = {r["partition"]: r["last"] for r in unread.groupBy("partition").agg(F.max("offset").alias("last")).collect()}
+    if not last:
+        return
+    version = f"version-{uuid.uuid4().hex}"
+    new = stats.with_stats_window(ratings.typed_ratings(unread)).select("film_id", "wstart", "user_id", "rate").persist()
     try:
-        batch = new.groupBy("film_id", "wstart").agg(
-            F.count("*").alias("n"), F.sum(F.col("rate").cast("double")).alias("s")
-        )
-        new_users = new.select("film_id", "wstart", "user_id").distinct()
-        if version:
-            old_users = spark.read.parquet(f"{state}/{version}/{INCREMENTAL_USERS}")
-            old_stats = spark.read.parquet(f"{state}/{version}/{INCREMENTAL_STATS}")
-            new_users = new_users.join(old_users, ["film_id", "wstart", "user_id"], "left_anti")
-            all_users = old_users.unionByName(new_users)
-        else:
-            old_stats = None
-            all_users = new_users
-        added = new_users.groupBy("film_id", "wstart").agg(F.count("*").alias("u"))
-        delta = batch.join(added, ["film_id", "wstart"], "left").fillna({"u": 0})
-        if old_stats is not None:
-            merged = old_stats.join(delta, ["film_id", "wstart"], "full_outer").select(
-                "film_id",
-                "wstart",
-                (F.coalesce("count_rate", F.lit(0)) + F.coalesce("n", F.lit(0))).alias("count_rate"),
-                (F.coalesce("sum_rate", F.lit(0.0)) + F.coalesce("s", F.lit(0.0))).alias("sum_rate"),
-                (F.coalesce("unique_users", F.lit(0)) + F.coalesce("u", F.lit(0))).alias("unique_users"),
-            )
-        else:
-            merged = delta.select(
-                "film_id",
-                "wstart",
-                F.col("n").alias("count_rate"),
-                F.col("s").alias("sum_rate"),
-                F.col("u").cast("bigint").alias("unique_users"),
-            )
-        last = new.groupBy("partition").agg(F.max("offset").alias("last_offset"))
-        if seen_offsets is not None:
-            last = seen_offsets.unionByName(last).groupBy("partition").agg(F.max("last_offset").alias("last_offset"))
-        target = f"version-{uuid.uuid4().hex}"
-        merged.write.parquet(f"{state}/{target}/{INCREMENTAL_STATS}")
-        all_users.write.parquet(f"{state}/{target}/{INCREMENTAL_USERS}")
-        last.write.parquet(f"{state}/{target}/{INCREMENTAL_OFFSETS}")
+        touched = [r["wstart"] for r in new.select("wstart").distinct().collect()]
+        given = new.select("film_id", "wstart", "user_id", F.lit(1).alias("n"), F.col("rate").cast("double").alias("s"))
+        users = known.rows(spark, state, USERS_PART, WINDOW_USERS, touched).unionByName(given)
+        users = users.groupBy("film_id", "wstart", "user_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+        _write_windows(users, f"{state}/{version}/{USERS_PART}")
     finally:
         new.unpersist()
-    documents._write_pointer(spark, state, target)
-    return target
+    windows = known.windows | dict.fromkeys(touched, version)
+    users = IncrementalState(dict.fromkeys(touched, version), {}).rows(spark, state, USERS_PART, WINDOW_USERS)
+    sums = [F.sum("n").alias("count_rate"), F.sum("s").alias("sum_rate"), F.count("*").alias("unique_users")]
+    _write_windows(users.groupBy("film_id", "wstart").agg(*sums), f"{state}/{version}/{STATS_PART}")
+    spark.createDataFrame([*windows.items()], MANIFEST).coalesce(1).write.parquet(f"{state}/{version}/manifest")
+    spark.createDataFrame([*(known.offsets | last).items()], OFFSETS).coalesce(1).write.parquet(f"{state}/{version}/offsets")
+    documents.publish_snapshot(spark, state, version)
+
+
+def _write_windows(rows: DataFrame, location: str) -> None:
+    rows.withColumn("window", F.col("wstart")).write.partitionBy("window").parquet(location)
 
 
 def incremental_table(spark: SparkSession, state: str, films: DataFrame) -> DataFrame:
-    """The statistics table of the current version, with titles."""
-    version = _current_version(spark, state)
-    if version is None:
-        return spark.createDataFrame([], STATS)
-    t = spark.read.parquet(f"{state}/{version}/{INCREMENTAL_STATS}")
-    return attach_titles(t, films).select(
+    """The statistics table as the last completed run left it, with titles."""
+    rows = IncrementalState.read(spark, state).rows(spark, state, STATS_PART, WINDOW_STATS)
+    return attach_titles(rows, films).select(
         F.col("film_id").alias("id"),
         "title",
         timeutil.month_label(F.col("wstart")).alias("month"),
@@ -176,6 +229,5 @@ def incremental_table(spark: SparkSession, state: str, films: DataFrame) -> Data
 def film_stats_incremental(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """One scheduled run of the incremental statistics job; the table after the run."""
     state = state or work_path(spark, "stats-incremental")
-    films = inputs.films(spark, root)
-    incremental_update(spark, inputs.messages(spark, root), films, state)
-    return incremental_table(spark, state, films)
+    incremental_update(spark, inputs.messages(spark, root), state)
+    return incremental_table(spark, state, inputs.films(spark, root))

@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from reelpulse.schemas import STATS_COLUMNS, STATS_DOCUMENT
 
 CURRENT = "_CURRENT"
+#: Snapshots that this process has made; only these are ever removed.
+_made: set[tuple[str, str]] = set()
 
 
 def with_ids(rows: DataFrame) -> DataFrame:
@@ -83,12 +85,15 @@ def _pointers(spark: SparkSession, store: str) -> list[tuple[int, object]]:
     return sorted(((int(f.getName()[len(CURRENT) + 1 :]), f) for f in files if f.getName().startswith(f"{CURRENT}-")), key=lambda x: x[0])
 
 
-def _read_pointer(spark: SparkSession, store: str) -> str | None:
-    fs, _, jvm = _fs(spark, store)
+def current_snapshot(spark: SparkSession, store: str) -> str | None:
+    """Name of the folder that readers of ``store`` get; None before the first."""
     pointers = _pointers(spark, store)
-    if not pointers:
-        return None
-    stream = fs.open(pointers[-1][1])
+    return _pointer_text(spark, store, pointers[-1][1]) if pointers else None
+
+
+def _pointer_text(spark: SparkSession, store: str, pointer) -> str | None:
+    fs, _, jvm = _fs(spark, store)
+    stream = fs.open(pointer)
     try:
         line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
     finally:
@@ -96,7 +101,8 @@ def _read_pointer(spark: SparkSession, store: str) -> str | None:
     return line.strip() if line else None
 
 
-def _write_pointer(spark: SparkSession, store: str, snapshot: str) -> None:
+def publish_snapshot(spark: SparkSession, store: str, snapshot: str) -> None:
+    """Make the folder ``snapshot`` of ``store`` the current one."""
     fs, _, jvm = _fs(spark, store)
     Path = jvm.org.apache.hadoop.fs.Path
     staged = Path(f"{store}/.staged-{uuid.uuid4().hex}")
@@ -110,18 +116,47 @@ def _write_pointer(spark: SparkSession, store: str, snapshot: str) -> None:
         raise RuntimeError(f"could not publish snapshot {snapshot} in {store}")
 
 
-def replace_snapshot(rows: DataFrame, store: str) -> str:
-    """Write ``rows`` as a complete new snapshot and make it the current one."""
+def replace_snapshot(rows: DataFrame, store: str, keep: int = 2, columns: list[str] = STATS_COLUMNS) -> str:
+    """Write ``rows`` as a complete new snapshot and make it the current one.
+
+    Of the snapshots that this process has made in ``store``, the newest ``keep`` stay,
+    the current one included; readers may still have the one before it open.
+    Others' snapshots are never removed.
+    """
+    if keep < 1:
+        raise ValueError(f"the current snapshot is always kept, got keep={keep!r}")
     spark = rows.sparkSession
     snapshot = f"snapshot-{uuid.uuid4().hex}"
-    with_ids(rows.select(*STATS_COLUMNS)).write.mode("errorifexists").json(f"{store}/{snapshot}")
-    _write_pointer(spark, store, snapshot)
+    with_ids(rows.select(*columns)).write.mode("errorifexists").json(f"{store}/{snapshot}")
+    publish_snapshot(spark, store, snapshot)
+    _made.add((store, snapshot))
+    fs, _, _ = _fs(spark, store)
+    for _, pointer in _pointers(spark, store)[:-keep]:
+        old = _pointer_text(spark, store, pointer)
+        if (store, old) in _made:
+            fs.delete(pointer, False)
+            delete(spark, f"{store}/{old}")
+            _made.remove((store, old))
     return snapshot
 
 
+def snapshot_history(spark: SparkSession, store: str) -> DataFrame:
+    """``snapshot, documents, is_current`` of every snapshot that ``store`` still keeps.
+
+    ``snapshot`` is its place in the order of creation, from 1; removing others doesn't change it.
+    """
+    kept = spark.createDataFrame([], "snapshot bigint, documents bigint, is_current boolean")
+    pointers = _pointers(spark, store)
+    for number, pointer in pointers:
+        rows = spark.read.schema("_id string").json(f"{store}/{_pointer_text(spark, store, pointer)}")
+        labels = [F.lit(number).cast("bigint"), F.count("*"), F.lit(number == pointers[-1][0])]
+        kept = kept.union(rows.agg(*labels[1:2]).select(labels[0], "*", labels[2]))
+    return kept
+
+
 def read_snapshot(spark: SparkSession, store: str, schema=STATS_DOCUMENT) -> DataFrame:
     """The current snapshot of a rebuildable store (empty before the first run)."""
-    snapshot = _read_pointer(spark, store)
+    snapshot = current_snapshot(spark, store)
     if snapshot is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).json(f"{store}/{snapshot}")

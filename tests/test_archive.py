@@ -3,11 +3,14 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from reelpulse.operators import movies, stats
+from reelpulse.operators import movies, stats, watermark
 from reelpulse.plans import archive as archive_jobs
+from reelpulse.plans import inputs
 from reelpulse.plans.archive import archive_typed
 from reelpulse.sources import archive
+from reelpulse.streaming import intake
 
 # Made-up archive lines: (file, line number, text).
 LINES = [
@@ -79,3 +82,21 @@ def test_jobs_stop_at_a_bad_line(spark, small, scratch):
             job(spark, small)
     assert not os.path.exists(f"{scratch}/topic")
     assert archive_jobs.ratings_csv_scan(spark, small, "skip").count() > 0
+
+
+def test_replayed_archive_equals_the_batch_on_closed_windows(spark, small, scratch):
+    found = archive_jobs.archive_replay_stream(spark, small, scratch)
+    typed, films = archive_jobs.archive_typed(archive_jobs._lines(spark, small)), inputs.films(spark, small)
+    exact = watermark.closed_windows(stats.film_stats_with_window(typed, films), typed)
+    assert sorted(found.collect()) == sorted(exact.collect()) and exact.count() > 500
+    messages = spark.read.parquet(f"{scratch}/messages")
+    assert messages.groupBy("partition").agg((F.max("offset") + 1 == F.count("*")).alias("gapless")).where("gapless").count() == 3
+
+
+def test_backfilled_topic_can_be_read_as_a_stream(spark, small, scratch):
+    published = archive_jobs.archive_backfill(spark, small, bad_lines="skip", topic_location=f"{scratch}/topic")
+    in_order = [r["value"] for r in published.orderBy("file_name", "line_no").collect()]
+    dump = spark.read.parquet(f"{scratch}/topic")
+    assert [r["value"] for r in dump.orderBy("broker_ts", "partition", "offset").collect()] == in_order
+    (stream,) = intake.streams(spark, f"{scratch}/topic")
+    assert stream.isStreaming and stream.columns == dump.columns

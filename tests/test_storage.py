@@ -2,8 +2,10 @@
 
 import json
 
+import pytest
+
 from reelpulse.functions import codecs
-from reelpulse.operators import movies, ratings, stats
+from reelpulse.operators import movies, ratings, stats, watermark
 from reelpulse.plans import statistics as stats_jobs
 from reelpulse.plans import storage
 from reelpulse.schemas import STATS, STATS_COLUMNS
@@ -50,15 +52,71 @@ def test_incremental_runs_equal_one_full_run(spark, scratch):
     first = messages(spark, RATINGS[:4])
     later = messages(spark, RATINGS[4:], start_offset=4)
     state = f"{scratch}/incremental"
-    storage.incremental_update(spark, first, films, state)
+    storage.incremental_update(spark, first, state)
     # The second run sees the old messages again (a redelivery) plus new ones.
-    storage.incremental_update(spark, first.unionByName(later), films, state)
-    storage.incremental_update(spark, first.unionByName(later), films, state)
+    storage.incremental_update(spark, first.unionByName(later), state)
+    storage.incremental_update(spark, first.unionByName(later), state)
     got = storage.incremental_table(spark, state, films)
     full = stats.film_stats_final(ratings.typed_ratings(messages(spark, RATINGS)), films)
     assert sorted(got.collect()) == sorted(full.collect())
 
 
+def test_incremental_runs_read_and_write_only_what_is_new(spark, scratch):
+    topic_dump, state = f"{scratch}/topic", f"{scratch}/state"
+    messages(spark, ["2003-01-05,1,10,4", "2003-06-05,1,10,4", "not a rating"]).write.parquet(topic_dump)
+    storage.incremental_update(spark, spark.read.parquet(topic_dump), state)
+    before = storage.IncrementalState.read(spark, state)
+    assert before.offsets == {0: 2}
+    plan = before.unread(spark.read.parquet(topic_dump))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(offset,2)" in plan.split("PushedFilters")[1]
+    messages(spark, ["2003-06-06,1,11,2"], start_offset=3).write.mode("append").parquet(topic_dump)
+    storage.incremental_update(spark, spark.read.parquet(topic_dump), state)
+    after = storage.IncrementalState.read(spark, state)
+    assert sum(after.windows[w] != before.windows[w] for w in before.windows) == 1
+    films = movies.dedupe_movies(film_records(spark, FILMS))
+    assert sorted(r["count_rate"] for r in storage.incremental_table(spark, state, films).collect()) == [1, 2]
+    storage.incremental_update(spark, spark.read.parquet(topic_dump), state)
+    assert storage.IncrementalState.read(spark, state) == after
+
+
+def test_old_snapshots_go_but_not_the_current_one(spark, scratch):
+    typed, films = _inputs(spark)
+    final, store = stats.film_stats_final(typed, films), f"{scratch}/snapshots"
+    for _ in range(3):
+        documents.replace_snapshot(final, store)
+    kept = [tuple(r) for r in documents.snapshot_history(spark, store).orderBy("snapshot").collect()]
+    assert kept == [(2, final.count(), False), (3, final.count(), True)]
+    documents._made.clear()  # as in a new process, which may not remove others' snapshots
+    documents.replace_snapshot(final, store, keep=1)
+    assert [r["snapshot"] for r in documents.snapshot_history(spark, store).collect()] == [2, 3, 4]
+    with pytest.raises(ValueError):
+        documents.replace_snapshot(final, store, keep=0)
+
+
+def test_late_ratings_are_repaired(spark, scratch, monkeypatch):
+    films = movies.dedupe_movies(film_records(spark, FILMS))
+    typed = ratings.typed_ratings(messages(spark, [*RATINGS, "2003-02-01,1,10,4", "2003-02-02,1,11,3", "2009-01-01,1,1,1"]))
+    exact = watermark.closed_windows(stats.film_stats_with_window(typed, films), typed)
+    rows = [r.asDict() for r in exact.orderBy("id", "month").collect()]
+    assert len(rows) > 2
+    # As if the stream had missed one window, and one rating of another.
+    streamed = spark.createDataFrame([{**r, "count_rate": r["count_rate"] - (i == 1)} for i, r in enumerate(rows) if i], STATS)
+    corrections = f"{scratch}/corrections"
+
+    def fail(*_):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(documents, "publish_snapshot", fail)
+        with pytest.raises(OSError):
+            storage.repair_late_ratings(typed, films, streamed, corrections)
+    assert sorted(storage.repaired_statistics(spark, streamed, corrections).drop("added").collect()) == sorted(streamed.collect())
+    assert storage.repair_late_ratings(typed, films, streamed, corrections) == 2
+    found = storage.repaired_statistics(spark, streamed, corrections).orderBy("id", "month").collect()
+    assert [r.asDict() for r in found] == [r | {"added": {0: r["count_rate"], 1: 1}.get(i, 0)} for i, r in enumerate(rows)]
+    assert storage.repair_late_ratings(typed, films, streamed, corrections) == 0
+
+
 def test_json_documents_decode_back(spark):
     typed, films = _inputs(spark)
     final = stats.film_stats_final(typed, films)
