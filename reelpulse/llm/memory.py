@@ -1,11 +1,15 @@
-"""A table that a Python worker keeps from one task to the next."""
+"""Memory of Python workers: tables kept from one task to the next, and how much text comes at once."""
 
 from __future__ import annotations
 
 import sys
 
+from pyspark.sql import SparkSession
+
 #: Entries that the table holds at most; a full one starts afresh.
 MOST_ENTRIES = 600_000
+#: Text that a worker gets at once; it needs several times that for the copies and results.
+BATCH = "8m"
 
 
 def remembered(name: str, version: object) -> dict:
@@ -19,3 +23,8 @@ def remembered(name: str, version: object) -> dict:
     if kept is None or kept[0] != (name, version):
         kept = sys._reelpulse_remembered = ((name, version), {})
     return kept[1]
+
+
+def take_small_batches(spark: SparkSession) -> None:
+    """Let workers get texts in batches of BATCH instead of 64 MB, from now on in this session."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH)

@@ -121,20 +121,23 @@ def sum_of_squares_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return bins, offsets
 
 
-def pack(pieces: DataFrame, capacity: int, lots: int) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, lot_pieces: int = 20_000) -> DataFrame:
     """``pieces`` (doc_id, piece, length, ...) with sequence_id and offset: as few full sequences as possible.
 
-    Pieces are dealt at random into ``lots``, each packed by itself in one
-    task; some 20,000 pieces in a lot leave only its last sequences partly
+    ``pieces`` should be a stored table, as it is read twice.  They are dealt at
+    random, copies of a row too, into lots of about ``lot_pieces``, each packed by
+    itself in one task; that many leave only a lot's last sequences partly
     filled, however many lots there are.  Lengths must be 1 to ``capacity``.
     Repeated rows are packed each; an empty table gives an empty result.
     """
 
+    lots = pieces.count() // lot_pieces + 1
+
     def fit(lot: pd.DataFrame) -> pd.DataFrame:
         lot = lot.sort_values(["length", "doc_id", "piece"], ignore_index=True)
         bins, offsets = sum_of_squares_fit(lot["length"].to_numpy(), capacity)
         return lot.assign(sequence_id=bins * lots + lot["lot"], offset=offsets).drop(columns="lot")
 
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema] + ["sequence_id long", "offset long"])
-    lot = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lots))
+    lot = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(lots))
     return pieces.withColumn("lot", lot).groupBy("lot").applyInPandas(fit, schema)

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.llm import collocations, license_scan, nearest, packing, piece_encoding, pivot_search, secret_scan, simhash_dedup, token_counts, toxicity, url_filter, vector_dedup
+from reelpulse.llm.memory import take_small_batches
 from reelpulse.llm.url_filter import Rule
+from reelpulse.session import written
 
 #: Tokens per training sequence.
 SEQUENCE_TOKENS = 2048
-PIECES_PER_LOT = 20_000
 TEXTS_PER_LOT = 8_000
 HELD_OUT = "pmod(crc32(cast(doc_id as string)), 5) = 0"
 #: Site rules: the verdict for a host with its subdomains, under a path.
@@ -33,6 +34,7 @@ SPAM_GLOBS = ["*spam*/**", "*casino*/**", "*cheap-*/**", "*-pills.*/**", "*adult
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    take_small_batches(spark)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
@@ -77,8 +79,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     docs = table(spark, root, "documents")
     pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS)
-    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack(pieces, SEQUENCE_TOKENS, docs.count() // PIECES_PER_LOT + 1)
+    pieces = written(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
+    return packing.pack(pieces, SEQUENCE_TOKENS)
 
 
 def near_duplicate_texts(spark: SparkSession, root: str) -> DataFrame:
