@@ -12,36 +12,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelpulse.llm import packing, secret_scan, simhash_dedup, toxicity
-from reelpulse.llm.queries import PIECES_PER_LOT, SEQUENCE_TOKENS, table, tokenizer_file
+from reelpulse.llm.memory import take_small_batches
+from reelpulse.llm.queries import SEQUENCE_TOKENS, table, tokenizer_file
 from reelpulse.session import written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """``docs`` without toxic texts, as learned from the labelled ones among them."""
+    """``docs`` without toxic texts, as learned from the labelled ones among them.  Rows without a text stay."""
     scorer = toxicity.train(docs, table(spark, root, "labels"))
     return docs.where(toxicity.toxicity_score(scorer)("text") < 0.5)
 
 
 def with_row_ids(docs: DataFrame) -> DataFrame:
-    """``docs`` with a row_id of its own for every row, written so that it stays the same."""
-    return written(docs.withColumn("row_id", F.monotonically_increasing_id()), "rows")
+    """(row_id, text, doc): every row under an id of its own, its text and its other columns, written so that ids stay."""
+    other = F.struct(*[c for c in docs.columns if c != "text"])
+    return written(docs.select(F.monotonically_increasing_id().alias("row_id"), "text", other.alias("doc")), "rows")
+
+
+def unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` that :func:`with_row_ids` put away."""
+    return rows.select(*[F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """``docs`` with one row of each group of near-duplicates: that of the smallest doc_id, and of its copies the first."""
+    """``docs`` with one row of each group of near-duplicates: that of the smallest doc_id, and of its copies the first.
+
+    Rows without a doc_id are kept only if no other row of their group has one.
+    Null and empty texts form a group like any other.
+    """
+    take_small_batches(spark)
     rows = with_row_ids(docs)
     groups = simhash_dedup.near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"), width=4, radius=4)
-    members = groups.select(F.col("doc_id").alias("row_id"), "component_id").join(rows.select("row_id", "doc_id"), "row_id")
+    ids = rows.select("row_id", F.col("doc.doc_id").alias("doc_id"))
+    members = groups.select(F.col("doc_id").alias("row_id"), "component_id").join(ids, "row_id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id"))
     kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row_id")
-    return rows.join(kept, "row_id", "left_semi").select(docs.columns)
+    return unpacked(rows.join(kept, "row_id", "left_semi"), docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """``docs`` with a mark in place of each secret, and n_chars to match."""
-    rows = with_row_ids(docs).withColumnsRenamed({"doc_id": "given_doc_id", "row_id": "doc_id"})
-    clean = secret_scan.redact(rows, secret_scan.find_secrets(rows))
-    clean = clean.withColumnsRenamed({"doc_id": "row_id", "given_doc_id": "doc_id"}).select(docs.columns)
+    """``docs`` with a mark in place of each secret, and n_chars to match.  Rows without a text stay as they are."""
+    rows = with_row_ids(docs).withColumnRenamed("row_id", "doc_id")
+    clean = unpacked(secret_scan.redact(rows, secret_scan.find_secrets(rows)), docs.columns)
     if "n_chars" not in docs.columns:
         return clean
     kind = docs.schema["n_chars"].dataType
@@ -51,11 +63,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of all of ``docs``, each piece with its place in a training sequence.
 
-    Only lengths go through the packing; the ids, most of the data, are joined to the places found.
+    Only lengths go through the packing; the ids, most of the data, are joined
+    to the places found.  A null or empty text is one piece with just the end id.
     """
+    take_small_batches(spark)
     pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS)
     pieces = written(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
-    places = packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS, docs.count() // PIECES_PER_LOT + 1)
+    places = packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
     return pieces.join(places.select("row", "sequence_id", "offset"), "row").drop("row")
 
 
