@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from reelpulse.functions import timeutil
 from reelpulse.functions.timeutil import STATS_WINDOW_DAYS
-from reelpulse.operators.enrich import attach_titles
+from reelpulse.operators.enrich import attach_titles, sized_for_broadcast
 from reelpulse.schemas import STATS_COLUMNS
 
 
@@ -140,3 +141,51 @@ def film_stats_approx_users(typed: DataFrame, films: DataFrame) -> DataFrame:
         "unique_users_approx", F.least(F.col("unique_users_approx"), F.col("count_rate"))
     )
     return _stats_rows(agg, films, ["count_rate", "sum_rate", "unique_users_approx"])
+
+
+def film_charts(typed: DataFrame, films: DataFrame, k: int = 10) -> DataFrame:
+    """``month, rank, id, title, unique_users, previous_rank, charted``: the ``k`` films with the most raters of each window.
+
+    Only catalogue films are ranked; ties go to more ratings, then to the smaller id.
+    ``previous_rank`` is the film's place in the window before, also below ``k``, and
+    ``charted`` in how many windows so far it was among the first ``k``.  No window ranks
+    more rows than the catalogue has films.
+    """
+    titles = films.select(F.col("id").alias("film_id"), "title")
+    rated = window_aggregates(typed).join(sized_for_broadcast(titles), "film_id")
+    by_raters = Window.partitionBy("wstart").orderBy(F.desc("unique_users"), F.desc("count_rate"), "film_id")
+    of_film = Window.partitionBy("film_id").orderBy("wstart")
+    follows = F.lag("wstart").over(of_film) + STATS_WINDOW_DAYS == F.col("wstart")
+    ranked = rated.withColumn("rank", F.row_number().over(by_raters)).select(
+        timeutil.month_label(F.col("wstart")).alias("month"),
+        "rank",
+        F.col("film_id").alias("id"),
+        "title",
+        "unique_users",
+        F.when(follows, F.lag("rank").over(of_film)).alias("previous_rank"),
+        F.count_if(F.col("rank") <= k).over(of_film).alias("charted"),
+    )
+    return ranked.where(F.col("rank") <= k)
+
+
+def user_retention(typed: DataFrame) -> DataFrame:
+    """``cohort, age, cohort_users, active_users, retention``: who still rates how many windows after their first.
+
+    A cohort is all users whose earliest rating lies in one window; every later window up
+    to the last rated one has a row, also where nobody came back.
+    """
+    active = with_stats_window(typed).select("user_id", "wstart").distinct()
+    cohort = F.min("wstart").over(Window.partitionBy("user_id")).alias("cohort")
+    # One row for each pair of windows at most: small whatever the number of users.
+    counts = active.select("wstart", cohort).groupBy("cohort", "wstart").agg(F.count("*").alias("active_users"))
+    started = counts.where("cohort = wstart").select("cohort", F.col("active_users").alias("cohort_users"))
+    latest = counts.agg(F.max("wstart")).scalar()
+    ages = started.withColumn("wstart", F.explode(F.sequence(F.col("cohort"), latest, F.lit(STATS_WINDOW_DAYS).cast("long"))))
+    came = F.coalesce("active_users", F.lit(0))
+    return ages.join(counts, ["cohort", "wstart"], "left").select(
+        timeutil.month_label(F.col("cohort")).alias("cohort"),
+        ((F.col("wstart") - F.col("cohort")) / STATS_WINDOW_DAYS).cast("int").alias("age"),
+        "cohort_users",
+        came.alias("active_users"),
+        (came / F.col("cohort_users")).alias("retention"),
+    )

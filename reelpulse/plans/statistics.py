@@ -173,3 +173,13 @@ def pending_windows(spark: SparkSession, root: str) -> DataFrame:
     typed = inputs.typed(spark, root)
     final = stats.film_stats_with_window(typed, inputs.films(spark, root))
     return watermark.pending_windows(final, typed)
+
+
+def film_charts(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The films with the most raters in each window, and how each has moved."""
+    return stats.film_charts(inputs.typed(spark, root), inputs.films(spark, root), k)
+
+
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the users who started in each window that still rate in every later one."""
+    return stats.user_retention(inputs.typed(spark, root))
