@@ -92,7 +92,9 @@ def with_blocks(read: DataFrame, order: list[str], templates: list[tuple[str, st
         F.sequence(F.lit(0), F.size("lower") - 1),
         lambda i: F.array_contains(vocabulary, F.get("lower", i)) & F.arrays_overlap(block(i), rare),
     )
-    blocks = F.array_distinct(F.transform(starts, lambda i: F.array_intersect(vocabulary, block(i))))
+    # As strings, equal blocks are found by hashing; arrays would be compared with each other.
+    joined = F.array_distinct(F.transform(starts, lambda i: F.array_join(F.array_intersect(vocabulary, block(i)), " ")))
+    blocks = F.transform(joined, lambda b: F.split(b, " "))
     lowered = read.withColumn("lower", F.when(held, F.transform("words", F.lower)))
     return lowered.withColumn("blocks", F.when(F.col("lower").isNotNull(), blocks)).drop("lower")
 
