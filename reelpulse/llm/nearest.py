@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelpulse.llm.vectors import cosines, matrix, runs, unit_rows, usable_vectors
+from reelpulse.llm.vectors import cosines, matrix, runs, scaled_rows, unit_rows, usable_vectors
 from reelpulse.session import written
 
 #: Rows of a bucket that are compared in one go; larger buckets are split.
@@ -99,12 +99,13 @@ def _nearest_in_buckets(members: DataFrame, queries: DataFrame, k: int) -> DataF
             n = int((~query[run]).sum())
             if n in (0, run.stop - run.start):
                 continue
-            unit = unit_rows(matrix(part["vector"].iloc[run]))
+            vectors = scaled_rows(matrix(part["vector"].iloc[run]))
+            unit = unit_rows(vectors)
             near = unit[n:] @ unit[:n].T
             near[ids[run][n:, None] == ids[run][None, :n]] = -np.inf  # the query itself
             kth = np.partition(near, -k, axis=1)[:, -k, None] if n > k else -2.0
             q, m = np.nonzero(near >= kth - 1e-12)  # with a margin, as ties may differ in the last bit here
-            found.append((ids[run][n:][q], ids[run][:n][m], cosines(unit[n:][q], unit[:n][m])))
+            found.append((ids[run][n:][q], ids[run][:n][m], cosines(vectors[n:][q], vectors[:n][m])))
         return pd.DataFrame(dict(zip(["query_id", "vec_id", "score"], map(np.concatenate, zip(*found)))) if found else {"query_id": [], "vec_id": [], "score": []})
 
     return rows.groupBy("task").applyInPandas(compare, "query_id long, vec_id long, score double")

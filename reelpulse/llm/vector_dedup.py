@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelpulse.llm.components import components, spanning_links
-from reelpulse.llm.vectors import cosines, matrix, runs, unit_rows, usable, usable_vectors
+from reelpulse.llm.vectors import cosines, matrix, near_pairs, runs, scaled_rows, unit_rows, usable, usable_vectors
 from reelpulse.session import written
 
 HASH_BITS = 32
@@ -54,9 +54,9 @@ def _window_links(rows: pd.DataFrame, window: int, least: float) -> tuple[np.nda
     found = [(np.array([], np.int64),) * 2]
     ids = rows["vec_id"].to_numpy()
     for run in runs(rows["size"].to_numpy(), rows["pass"].to_numpy()):
-        unit, own = unit_rows(matrix(rows["vector"].iloc[run])), ids[run]
+        vectors, own = scaled_rows(matrix(rows["vector"].iloc[run])), ids[run]
         for d in range(1, min(window, len(own) - 1) + 1):
-            near = cosines(unit[:-d], unit[d:]) >= least
+            near = cosines(vectors[:-d], vectors[d:]) >= least
             found.append((own[:-d][near], own[d:][near]))
     return spanning_links(*(np.concatenate(x) for x in zip(*found)))
 
@@ -108,12 +108,12 @@ def _count_links(members: DataFrame, least: float) -> DataFrame:
         total = np.zeros(len(part), np.int64)
         mine, copies = part["mine"].to_numpy(), part["copies"].to_numpy()
         for run in runs(*(part[c].to_numpy() for c in ("component_id", "low", "high"))):
-            unit, n = unit_rows(matrix(part["vector"].iloc[run])), copies[run]
+            vectors, n = scaled_rows(matrix(part["vector"].iloc[run])), copies[run]
             cut = int((mine[run] == mine[run.start]).sum())
             if part["low"].iloc[run.start] == part["high"].iloc[run.start]:
-                total[run] = (unit @ unit.T >= least) @ n - 1
+                total[run] = near_pairs(vectors, vectors, least) @ n - 1
             elif cut < len(n):
-                near = unit[:cut] @ unit[cut:].T >= least
+                near = near_pairs(vectors[:cut], vectors[cut:], least)
                 total[run] = np.r_[near @ n[cut:], n[:cut] @ near]
         return pd.DataFrame({"vec_id": part["vec_id"], "n_links": total})
 

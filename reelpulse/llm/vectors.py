@@ -30,9 +30,27 @@ def unit_rows(rows: np.ndarray) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
+def scaled_rows(rows: np.ndarray) -> np.ndarray:
+    """``rows`` times powers of two, which keep all digits, so that squares of very large or small numbers aren't lost."""
+    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
+
+
+def lengths(rows: np.ndarray) -> np.ndarray:
+    return np.sqrt((rows * rows).sum(axis=1))
+
+
 def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Cosine of each row pair of two matrices of unit rows; equal pairs give equal results wherever they stand."""
-    return (a * b).sum(axis=1)
+    """Cosine of each row pair of two matrices of scaled rows; equal pairs give equal results wherever they stand."""
+    return (a * b).sum(axis=1) / (lengths(a) * lengths(b))
+
+
+def near_pairs(a: np.ndarray, b: np.ndarray, least: float) -> np.ndarray:
+    """Which rows of ``a`` and ``b``, both scaled, have a cosine of ``least`` or more; exactly as :func:`cosines` says."""
+    cosine = (a @ b.T) / (lengths(a)[:, None] * lengths(b))
+    near = cosine >= least
+    i, j = np.nonzero(np.abs(cosine - least) < 1e-12)  # a matrix product may differ in the last bits
+    near[i, j] = cosines(a[i], b[j]) >= least
+    return near
 
 
 def runs(*keys: np.ndarray) -> list[slice]:

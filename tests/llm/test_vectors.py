@@ -38,6 +38,14 @@ def test_near_duplicate_vectors(spark, clustered):
     assert near_duplicate_vectors(vectors(spark, ODD)).where("kept").count() == len(ODD)
 
 
+def test_a_cosine_of_exactly_the_threshold_links(spark):
+    rows = [[10, 0, 0, 0], [9, 3, 3, 1], [1e30, 0, 0, 0], [0, 1e-30, 0, 0]]
+    found = near_duplicate_vectors(vectors(spark, rows)).orderBy("vec_id").collect()
+    assert [(r.n_links, r.component_id) for r in found] == [(2, 0), (2, 0), (2, 0), (0, 3)]
+    best = nearest_neighbours(vectors(spark, rows), "vec_id = 1", k=1).first()
+    assert (best.vec_id, best.score) == (0, 0.9)
+
+
 def test_isolated_pairs_at_the_threshold(spark):
     rng = np.random.default_rng(6)
     unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
