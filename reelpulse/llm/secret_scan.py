@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -35,6 +37,8 @@ DICTIONARY = "|".join(
     "server service session share shop site source standard start state story student style summary support system table "
     "test text theme time title topic travel type update user value version video view water week work world year".split()
 )
+#: A value that can be a word: letters with a vowel and no long run of consonants.
+WORD = r"(?i)^(?=.*[aeiouyà-ÿ])(?!.*[b-df-hj-np-tv-xz]{5})\p{L}+[!?]?$"
 CONTEXT = 32
 FEATURES = ["length", "transitions", "digits", "upper", "readable", "path", "in_address", "named"]
 
@@ -61,12 +65,35 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     )
 
 
+def ordinary_words(docs: DataFrame, candidates: DataFrame, min_docs: int = 10) -> DataFrame:
+    """(word): lower-case words that ``min_docs`` rows of ``docs`` (text, ...) use, those not counted where it is one of ``candidates``.
+
+    So a password that is copied with its text thousands of times is no word.
+    """
+    used = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"), F.lit(1).alias("n"))
+    given = candidates.select(F.lower("value").alias("word"), F.lit(-1).alias("n")).where(F.col("word").rlike(r"^\p{L}+$"))
+    return used.where("word != ''").unionByName(given).groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_docs).select("word")
+
+
+def with_coverage(candidates: DataFrame, words: DataFrame) -> DataFrame:
+    """``candidates`` with the share of each value's characters that lie in ``words`` (word), of three letters or the whole value."""
+    parts = F.explode(F.regexp_extract_all(F.lower("value"), F.lit(r"(\p{L}{3,}|^\p{L}+$)"), F.lit(1)))
+    held = candidates.select("value").distinct().select("value", parts.alias("word")).join(words, "word")
+    covered = held.groupBy("value").agg((F.sum(F.length("word")) / F.first(F.length("value"))).alias("coverage"))
+    return candidates.join(covered, "value", "left").withColumn("coverage", F.coalesce("coverage", F.lit(0.0)))
+
+
+def _in_sentence() -> Column:
+    """Whether a value reads on like a word after a colon, as in "the secret: patience and practice"."""
+    return F.col("before").rlike(r"[:=>][ \t]+$") & F.col("value").rlike(WORD) & F.col("after").rlike(r"^[.,;:!?)]{0,2}[ \t]+\p{L}")
+
+
 def _share(pattern: str) -> Column:
     return 1 - F.length(F.regexp_replace("value", pattern, "")) / F.length("value")
 
 
 def with_features(candidates: DataFrame) -> DataFrame:
-    """``candidates`` with what the forest looks at: the string itself, its path and the words beside it."""
+    """``candidates`` (value, before, after, coverage) with what the forest looks at: the string itself, its path and the words beside it."""
     change = r"(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])|(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[a-z])"
     return candidates.withColumns(
         {
@@ -74,10 +101,10 @@ def with_features(candidates: DataFrame) -> DataFrame:
             "transitions": F.regexp_count("value", F.lit(change)) / F.length("value"),
             "digits": _share("[0-9]"),
             "upper": _share("[A-Z]"),
-            "readable": _share(f"(?i){DICTIONARY}"),
+            "readable": F.greatest("coverage", _share(f"(?i){DICTIONARY}")),
             "path": _share("[/_-]"),
             "in_address": (F.col("before").rlike(r"(?:[@.]|://\S*)$") | F.col("after").rlike("^[@.][A-Za-z0-9]")).cast("double"),
-            "named": F.col("before").rlike(CREDENTIAL_NAME).cast("double"),
+            "named": (F.col("before").rlike(CREDENTIAL_NAME) & ~_in_sentence()).cast("double"),
         }
     )
 
@@ -86,7 +113,7 @@ def form_label() -> Column:
     """1 for a secret, 0 for none, and null where form and surroundings leave a doubt."""
     mixed = F.col("value").rlike("[A-Za-z]") & F.col("value").rlike("[0-9]")
     plain = F.col("value").rlike("^[0-9+/_-]+$") | F.col("value").rlike(UUID) | (F.col("in_address") == 1) | (F.col("readable") > 0.3)
-    return F.when(F.col("value").rlike(SERVICE_KEY) | ((F.col("named") == 1) & mixed & ~plain), 1.0).when(plain & (F.col("named") == 0), 0.0)
+    return F.when(F.col("value").rlike(SERVICE_KEY) | ((F.col("named") == 1) & mixed & ~plain), 1.0).when((plain & (F.col("named") == 0)) | (F.col("value").rlike(WORD) & (F.col("coverage") > 0.8)), 0.0)
 
 
 def label_by_form(candidates: DataFrame) -> DataFrame:
@@ -107,18 +134,32 @@ def as_passwords(findings: DataFrame) -> DataFrame:
         F.regexp_replace(value, "[^0-9]", ""),
         F.concat(F.left(value, F.lit(4)), F.lit("$!"), F.right(value, F.lit(3))),
     )
-    named = {"before": F.lit("password="), "after": F.lit(" ")}
+    named = {"before": F.lit("password="), "after": F.lit(" "), "coverage": F.lit(0.0)}
     values = findings.where("label = 1").select("doc_id", "start", F.explode(forms).alias("value")).where("value != ''")
     return with_features(values.withColumns(named)).withColumn("label", F.lit(1.0))
 
 
+def as_given_words(words: DataFrame) -> DataFrame:
+    """Labelled examples from ``words`` (word) that follow a credential name: the word itself is no secret, but is one with digits, signs or other letters added.
+
+    Each also stands in a sentence, as a word that the texts use nowhere else.
+    """
+    word = F.col("word")
+    forms = F.array(word, F.concat(word, F.lit("2!")), F.concat(F.initcap(word), F.lit("7")), F.concat(word, F.reverse(word)))
+    values = words.select("word", F.explode(forms).alias("value")).withColumn("label", (F.col("value") != word).cast("double"))
+    named = {"before": F.lit("password="), "after": F.lit(" "), "coverage": F.when(F.endswith("value", F.reverse(word)) & (F.col("label") == 1), 0.0).otherwise(F.length("word") / F.length("value"))}
+    unknown = {"before": F.lit("password: "), "after": F.lit(" and so"), "coverage": F.lit(0.0)}
+    in_sentences = values.where((F.col("label") == 0) & F.col("value").rlike(WORD)).withColumns(unknown)
+    return with_features(values.withColumns(named).unionByName(in_sentences))
+
+
 def train(findings: DataFrame, sample_rows: int = 20_000, trees: int = 20) -> PipelineModel | None:
     """Random forest over labelled findings (label and the FEATURES); None without findings of both labels.
 
     At most about ``sample_rows`` findings of each label are used, chosen by a
-    hash of their value; of equal values one counts.
+    hash of their value; of equal values one counts for each kind of place.
     """
-    findings = written(findings.select("value", "label", *FEATURES).dropDuplicates(["value"]), "findings")
+    findings = written(findings.select("value", "label", *FEATURES).dropDuplicates(["value", "named"]), "findings")
     counts = {r["label"]: r["count"] for r in findings.groupBy("label").count().collect()}
     if len(counts) < 2:
         return None
@@ -134,13 +175,17 @@ def find_secrets(docs: DataFrame, model: PipelineModel | None = None) -> DataFra
 
     Without a ``model``, one is trained on the candidates of ``docs`` whose
     form leaves no doubt; where they don't show both secrets and others,
-    undoubted secrets and named values are returned.  Each occurrence is a row, also in repeated
+    undoubted secrets and named values are returned.  An ordinary word of the
+    texts is no secret, even after a credential name.  Each occurrence is a row, also in repeated
     rows.  Null and empty texts have none; other columns are ignored.
     """
-    candidates = written(with_features(find_candidates(docs)), "candidates")
+    found = written(find_candidates(docs), "candidates")
+    words = written(ordinary_words(docs, found), "words")
+    candidates = written(with_features(with_coverage(found, words)), "candidates")
     if model is None:
         labelled = label_by_form(candidates)
-        model = train(labelled.unionByName(as_passwords(labelled)))
+        examples = [labelled, as_passwords(labelled), as_given_words(words)]
+        model = train(reduce(DataFrame.unionByName, [e.select("value", "label", *FEATURES) for e in examples]))
     if model is None:
         judged = candidates.withColumn("probability", F.coalesce(form_label(), "named"))
     else:
