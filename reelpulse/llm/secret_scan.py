@@ -176,7 +176,8 @@ def find_secrets(docs: DataFrame, model: PipelineModel | None = None) -> DataFra
     Without a ``model``, one is trained on the candidates of ``docs`` whose
     form leaves no doubt; where they don't show both secrets and others,
     undoubted secrets and named values are returned.  An ordinary word of the
-    texts is no secret, even after a credential name.  Each occurrence is a row, also in repeated
+    texts is no secret, even after a credential name; a key in the form of a
+    known service always is one.  Each occurrence is a row, also in repeated
     rows.  Null and empty texts have none; other columns are ignored.
     """
     found = written(find_candidates(docs), "candidates")
@@ -189,7 +190,8 @@ def find_secrets(docs: DataFrame, model: PipelineModel | None = None) -> DataFra
     if model is None:
         judged = candidates.withColumn("probability", F.coalesce(form_label(), "named"))
     else:
-        judged = model.transform(candidates).withColumn("probability", vector_to_array("probability")[1])
+        likely = vector_to_array("probability")[1]
+        judged = model.transform(candidates).withColumn("probability", F.when(F.col("value").rlike(SERVICE_KEY), 1.0).otherwise(likely))
     return judged.where("probability >= 0.5").select("doc_id", "start", F.length("value").alias("length"), "value", "probability")
 
 
