@@ -1,9 +1,10 @@
-"""Toxic texts, found by how well a dictionary of toxic words compresses their words."""
+"""Toxic texts, found by which of two dictionaries compresses their passages better."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -12,127 +13,190 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.llm.memory import MOST_ENTRIES, remembered
 from reelpulse.session import written
 
 WORD = re.compile(r"[^\W\d_]+")
+#: Words of a window; the next one starts with the last word of this one.
+WINDOW_WORDS = 3
+#: Sizes in bytes of the dictionary of ordinary text, and of those that search toxic windows for what they share.
+ORDINARY_BYTES, SEARCH_BYTES = 60_000, 30_000
 
 
-def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").lower())
+def _bytes(words: list[str]) -> bytes:
+    """UTF-16 with a space on either side, so that even a short word costs more as plain bytes than as a match."""
+    return f" {' '.join(words)} ".encode("utf-16-le", "surrogatepass")
+
+
+def windows_of(text: str | None) -> Iterator[list[str]]:
+    """Overlapping windows over the whole text; none for a text without words."""
+    words = WORD.findall((text or "").lower())
+    for start in range(0, max(len(words) - 1, min(len(words), 1)), WINDOW_WORDS - 1):
+        yield words[start : start + WINDOW_WORDS]
+
+
+def _trained(samples: list[bytes], size: int) -> bytes:
+    """What zstandard's trainer makes of ``samples``; if they are too few for it, the samples themselves."""
+    try:
+        return zstandard.train_dictionary(size, samples, k=64, d=8).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(dict.fromkeys(samples))[-size:]
+
+
+def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(
+        dict_data=zstandard.ZstdCompressionDict(dictionary + bytes(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT),
+        compression_params=zstandard.ZstdCompressionParameters.from_level(
+            3, window_log=17, write_content_size=0, write_checksum=0, write_dict_id=0
+        ),
+    )
+
+
+def _saving(ordinary: bytes, toxic: bytes) -> Callable[[bytes], int]:
+    """Bytes that a window gets shorter once the toxic dictionary is added to the ordinary one."""
+    before, after = _compressor(ordinary).compress, _compressor(ordinary + toxic).compress
+    return lambda window: len(before(window)) - len(after(window))
 
 
 @dataclass
 class CompressionScorer:
-    """Saving of the toxic over the ordinary dictionary, for windows of one word.
-
-    A window is compressed as UTF-16 with a space on either side, so that even
-    a short word costs more as plain bytes than as a dictionary match.
-    """
+    """Scores a text by the window that the toxic dictionary shortens most."""
 
-    toxic_words: list[str]
-    ordinary_words: list[str]
-    threshold: float = 0.5
-    steepness: float = 40.0
-    _savings: dict[str, float] = field(default_factory=dict, repr=False)
-    _compressors: list = field(default_factory=list, repr=False)
+    ordinary: bytes
+    toxic: bytes
+    threshold: float = 8.0
+    _measure: Callable[[bytes], int] | None = field(default=None, repr=False)
 
     def __getstate__(self):
-        return self.__dict__ | {"_savings": {}, "_compressors": []}
-
-    def _compressor(self, words: list[str]) -> zstandard.ZstdCompressor:
-        text = f" {' '.join(reversed(words))} \0\0\0\0".encode("utf-16-le")  # matches near the end cost least
-        return zstandard.ZstdCompressor(
-            dict_data=zstandard.ZstdCompressionDict(text, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
-            compression_params=zstandard.ZstdCompressionParameters.from_level(
-                3, window_log=17, write_content_size=0, write_checksum=0, write_dict_id=0
-            ),
-        )
-
-    def saving(self, word: str) -> float:
-        """Bytes that the toxic dictionary saves over the ordinary one, per byte of the window."""
-        if not self._compressors:
-            self._compressors = [self._compressor(self.ordinary_words), self._compressor(self.toxic_words)]
-            self._savings = remembered("word_savings", (*self.toxic_words, None, *self.ordinary_words))
-        known = self._savings.get(word)
-        if known is None:
-            if len(self._savings) >= MOST_ENTRIES:
-                self._savings.clear()
-            window = f" {word} ".encode("utf-16-le", "surrogatepass")
-            ordinary, toxic = (len(c.compress(window)) for c in self._compressors)
-            known = self._savings[word] = (ordinary - toxic) / len(window)
-        return known
+        return self.__dict__ | {"_measure": None}
 
     def strongest(self, text: str | None) -> float:
-        """The largest saving of any window of the whole text; 0 for a text without words."""
-        return max(map(self.saving, words_of(text)), default=0.0)
+        """The largest saving of any window of the whole text, in bytes; 0 for a text without words."""
+        if not self.toxic:
+            return 0.0
+        if self._measure is None:
+            self._measure = _saving(self.ordinary, self.toxic)
+        return float(max(map(self._measure, map(_bytes, windows_of(text))), default=0))
 
     def score(self, strongest: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-self.steepness * (strongest - self.threshold)))
+        return 1 / (1 + np.exp(self.threshold - strongest))
 
 
-def _typical_words(sample: DataFrame, most: int) -> tuple[list[str], list[str]]:
-    """Words clearly more frequent in toxic than in ordinary texts, most so first, and frequent ordinary words.
+def _shortest(window: bytes, saving: Callable[[bytes], int]) -> bytes:
+    """``window`` without the outer words that add nothing to its saving."""
+    words, best = window.decode("utf-16-le", "surrogatepass").split(), saving(window)
+    while len(words) > 1:
+        value, fewer = max(((saving(_bytes(w)), w) for w in (words[1:], words[:-1])), key=lambda x: x[0])
+        if value < best:
+            break
+        words, best = fewer, value
+    return _bytes(words)
 
-    A word counts once for each different word before it, so the fixed
-    phrases of much copied texts carry no weight.
-    """
 
-    @F.pandas_udf("array<struct<before:string,word:string>>")
-    def pairs(texts: pd.Series) -> pd.Series:
-        words = texts.map(words_of)
-        return words.map(lambda w: [{"before": a, "word": b} for a, b in {*zip(["", *w], w)}])
+def _shared_passages(halves: list[list[bytes]], base: bytes, ordinary: list[bytes], rounds: int) -> Counter:
+    """Passages that toxic windows share with each other but not with ordinary ones, with their number of windows.
 
-    contexts = (
-        sample.select("toxic", F.explode(pairs("text")).alias("pair")).select("toxic", "pair.*").distinct()
-        .groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("ordinary"))
-    )
-    counts = written(contexts, "word_contexts")
-    all_toxic, all_ordinary = counts.agg(F.sum("toxic"), F.sum("ordinary")).first()
-    low = (F.col("toxic") - 1.5 * F.sqrt("toxic")) / F.lit(float(all_toxic or 1))
-    above = F.col("ordinary") + 1
-    high = (above + 1.5 * F.sqrt(above)) / F.lit(float(all_ordinary or 1))
-    told = counts.withColumn("ratio", low / high)
-    toxic = [r.word for r in told.where("ratio > 4").orderBy(F.desc("ratio"), "word").limit(most).collect()]
-    ordinary = told.where("ratio <= 4").orderBy(F.desc("ordinary"), "word").limit(most).collect()
-    return toxic, [r.word for r in ordinary]
-
-
-def _threshold(strongest: np.ndarray, toxic: np.ndarray) -> float:
+    A dictionary made from one half picks the windows of the other that it
+    shortens more than nearly all ordinary ones; these make the next
+    dictionary.  As no window is measured by a dictionary that it is part of,
+    only what recurs lasts.  From the third round on, windows are cut down to
+    the passage that matters.
+    """
+    picked = halves
+    for turn in range(rounds):
+        found = []
+        for half, other in zip(halves, reversed(picked)):
+            if turn > 2:
+                toxic = b"".join(p for p, n in Counter(other).items() if n > 1)
+            else:
+                toxic = _trained(other, SEARCH_BYTES)
+            saving = _saving(base, toxic)
+            usual = np.percentile([saving(w) for w in ordinary], 99.8)
+            kept = [w for w in half if saving(w) > usual]
+            found.append([_shortest(w, saving) for w in kept] if turn > 1 else kept)
+        picked = found
+    return Counter(picked[0]) + Counter(picked[1])
+
+
+def fit(toxic: list[str], ordinary: list[str], passes: int = 6, rounds: int = 6) -> CompressionScorer:
+    """Dictionaries of distinct windows from toxic and from ordinary texts.
+
+    What one pass finds often enough joins the ordinary dictionary during the
+    next, which thus finds something else, until nothing is left.
+    """
+    toxic_windows, ordinary_windows = ([_bytes(w.split()) for w in windows] for windows in (toxic, ordinary))
+    if not toxic_windows or not ordinary_windows:
+        return CompressionScorer(b"", b"")
+    base = _trained(ordinary_windows, ORDINARY_BYTES)
+    halves, passages = [toxic_windows[::2], toxic_windows[1::2]], {}
+    least = max(4, len(toxic_windows) // 7_000)
+    for _ in range(passes):
+        found = _shared_passages(halves, base + b"".join(passages), ordinary_windows[::5], rounds)
+        new = [p for p, n in found.items() if n >= least and p not in passages]
+        if not new:
+            break
+        passages |= dict.fromkeys(new)
+    shared = b"".join(passages)
+    for _ in range(3):  # what ordinary windows share with these passages by chance counts as ordinary
+        saving = _saving(base, shared)
+        savings = np.array([saving(w) for w in ordinary_windows])
+        alike = [ordinary_windows[i] for i in np.argsort(-savings, kind="stable")[:500] if savings[i] > 2]
+        base += b"".join(_shortest(w, saving) for w in alike)
+    return CompressionScorer(base, shared)
+
+
+def _threshold(strongest: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> float:
     """The cut that keeps ordinary texts below it, then catches most toxic ones; the middle of equal cuts.
 
     An ordinary text above the cut weighs ten times a missed toxic one, since
-    labels mark some texts toxic for reasons that no word shows.
+    labels mark some texts toxic for reasons that no passage shows.
     """
-    cuts = np.linspace(0.3, 0.8, 51)
-    gain = np.array(
-        [np.mean(strongest[toxic == 1] >= c) - 10 * np.mean(strongest[toxic == 0] >= c) for c in cuts]
-    )
+    cuts = np.arange(1, 64) - 0.5
+    above = lambda label, cut: texts[(toxic == label) & (strongest >= cut)].sum() / texts[toxic == label].sum()
+    gain = np.array([above(1, c) - 10 * above(0, c) for c in cuts])
     best = np.flatnonzero(gain >= gain.max() - 1e-9)
     return float(cuts[best[: np.argmax(np.r_[np.diff(best) > 1, True]) + 1]].mean())
 
 
-def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000, most_words: int = 1_000) -> CompressionScorer:
+def _sampled_windows(sample: DataFrame, most: int) -> dict[int, list[str]]:
+    """At most ``most`` windows of each label, chosen by hash, without those that both have."""
+
+    @F.pandas_udf("array<string>")
+    def distinct_windows(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: list({" ".join(w) for w in windows_of(t)}))
+
+    length = {r.toxic: r.length or 0 for r in sample.groupBy("toxic").agg(F.sum(F.length("text")).alias("length")).collect()}
+    expected = max(min(length.values(), default=0) / 16, 1)  # windows of the label that has fewer
+    share = min(1.0, 2 * most / expected)
+    windows = (
+        sample.select("toxic", F.explode(distinct_windows("text")).alias("window"))
+        .where(F.pmod(F.xxhash64("window"), F.lit(1_000_000)) < share * 1_000_000)
+        .groupBy("window").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("other")).where("toxic = other")
+    )
+    by_hash = lambda label: windows.where(F.col("toxic") == label).orderBy(F.xxhash64("window"), "window").limit(most)
+    return {label: [r.window for r in by_hash(label).select("window").collect()] for label in (0, 1)}
+
+
+def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000, sample_windows: int = 60_000) -> CompressionScorer:
     """Fit dictionaries and threshold on labelled texts.
 
     ``docs`` has (doc_id, text), ``labels`` (doc_id, toxic).  Of each label at
-    most about ``sample_rows`` texts are used, chosen by a hash of doc_id.  Rows
-    with a null label are left out.  Without texts of both labels the scorer
-    finds nothing toxic.
+    most about ``sample_rows`` texts and ``sample_windows`` of their windows are
+    used, chosen by a hash.  Rows with a null label are left out.  Without texts
+    of both labels the scorer finds nothing toxic.
     """
     known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
     counts = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     if len(counts) < 2:
-        return CompressionScorer([], [], threshold=1.0)
+        return CompressionScorer(b"", b"")
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, sample_rows / n))])
     drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("toxic")] * 1_000_000)
     sample = written(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), "labelled_texts")
-    scorer = CompressionScorer(*_typical_words(sample, most_words))
-    if not scorer.toxic_words:
-        return CompressionScorer([], [], threshold=1.0)
-    fitted = sample.select("toxic", strongest_saving(scorer)("text").alias("strongest")).toPandas()
-    if fitted["toxic"].nunique() == 2:
-        scorer.threshold = _threshold(fitted["strongest"].to_numpy(), fitted["toxic"].to_numpy())
+    windows = _sampled_windows(sample, sample_windows)
+    scorer = fit(windows[1], windows[0])
+    savings = sample.select("doc_id", "toxic", strongest_saving(scorer)("text").alias("strongest")).distinct()
+    found = savings.groupBy("toxic", "strongest").agg(F.count("*").alias("texts")).toPandas()
+    if scorer.toxic and found["toxic"].nunique() == 2:
+        scorer.threshold = _threshold(*(found[c].to_numpy() for c in ("strongest", "toxic", "texts")))
     return scorer
 
 
