@@ -7,9 +7,9 @@ import sys
 from pyspark.sql import SparkSession
 
 #: Entries that the table holds at most; a full one starts afresh.
-MOST_ENTRIES = 600_000
+MOST_ENTRIES = 400_000
 #: Text that a worker gets at once; it needs several times that for the copies and results.
-BATCH = "8m"
+BATCH = "2m"
 
 
 def remembered(name: str, version: object) -> dict:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -159,17 +160,16 @@ def _threshold(strongest: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> f
 
 def _sampled_windows(sample: DataFrame, most: int) -> dict[int, list[str]]:
     """At most ``most`` windows of each label, chosen by hash, without those that both have."""
+    length = {r.toxic: r.length or 0 for r in sample.groupBy("toxic").agg(F.sum(F.length("text")).alias("length")).collect()}
+    expected = max(min(length.values(), default=0) / 16, 1)  # windows of the label that has fewer
+    below = min(1.0, 2 * most / expected) * 2**32
 
     @F.pandas_udf("array<string>")
-    def distinct_windows(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: list({" ".join(w) for w in windows_of(t)}))
+    def drawn(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: [w for w in map(" ".join, windows_of(t)) if zlib.crc32(w.encode("utf-8", "replace")) < below])
 
-    length = {r.toxic: r.length or 0 for r in sample.groupBy("toxic").agg(F.sum(F.length("text")).alias("length")).collect()}
-    expected = max(min(length.values(), default=0) / 16, 1)  # windows of the label that has fewer
-    share = min(1.0, 2 * most / expected)
     windows = (
-        sample.select("toxic", F.explode(distinct_windows("text")).alias("window"))
-        .where(F.pmod(F.xxhash64("window"), F.lit(1_000_000)) < share * 1_000_000)
+        sample.select("toxic", F.explode(drawn("text")).alias("window"))
         .groupBy("window").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("other")).where("toxic = other")
     )
     by_hash = lambda label: windows.where(F.col("toxic") == label).orderBy(F.xxhash64("window"), "window").limit(most)
