@@ -2,9 +2,8 @@
 
 Records follow standard CSV rules: comma separator, optional double quotes,
 a doubled quote inside quotes is one quote, quoted fields may hold commas and
-newlines, nothing is trimmed.  Records without any quote character are split
-in the JVM; records holding quotes are parsed by Python's ``csv`` module in
-an Arrow-batched pandas UDF, which defines the quoting rules exactly.
+newlines, nothing is trimmed.  :func:`record_fields` applies these rules with
+built-in functions; :func:`csv_record_fields` is the same for one text in Python.
 """
 
 from __future__ import annotations
@@ -66,3 +65,24 @@ def unquoted_fields(text: Column) -> Column:
     An empty record has no fields at all.
     """
     return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, ",", -1))
+
+
+#: One field behind its comma: quoted, perhaps with text after the closing quote, or plain up to a comma or line end.
+_FIELD = r'\G,("[^"]*+(?:""[^"]*+)*+(?:"[^,\r\n]*+)?+|[^,\r\n]*+)'
+_QUOTED = r'\A"([^"]*+(?:""[^"]*+)*+)'
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.regexp_extract(field, _QUOTED, 1)
+    after = F.substring(field, F.length(inside) + 3, F.length(field))
+    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
+
+
+def record_fields(text: Column) -> Column:
+    """Fields of the first CSV record in ``text``; an empty record has none.
+
+    Only records with a quote need the pattern; the others are split at commas.
+    """
+    found = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), F.lit(1))
+    quoted = F.when(text.rlike(r"\A[\r\n]"), F.array().cast("array<string>")).otherwise(F.transform(found, _unquoted))
+    return F.when(has_quote(text), quoted).otherwise(unquoted_fields(text))

@@ -1,10 +1,12 @@
 """The CSV rating archive: parsing, bad lines, replay and backfills."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from reelpulse.functions.csvrecords import csv_record_fields, record_fields
 from reelpulse.operators import movies, stats, watermark
 from reelpulse.plans import archive as archive_jobs
 from reelpulse.plans import inputs
@@ -100,3 +102,12 @@ def test_backfilled_topic_can_be_read_as_a_stream(spark, small, scratch):
     assert [r["value"] for r in dump.orderBy("broker_ts", "partition", "offset").collect()] == in_order
     (stream,) = intake.streams(spark, f"{scratch}/topic")
     assert stream.isStreaming and stream.columns == dump.columns
+
+
+def test_fields_equal_those_of_the_csv_module(spark):
+    rng = random.Random(7)
+    texts = ["".join(rng.choices('"",,ab \r\n', k=rng.randrange(12))) for _ in range(4_000)]
+    texts = [t for t in texts if '"' in t] + ["", ",", "a,b,", '"' + "x" * 100_000 + '""' * 10_000 + '",1']
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", record_fields(F.col("text")).alias("fields"))
+    wrong = [(r.text, r.fields) for r in rows.collect() if r.fields != csv_record_fields(r.text)]
+    assert not wrong, wrong[:5]
