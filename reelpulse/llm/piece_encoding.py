@@ -1,125 +1,139 @@
-"""SentencePiece encoding and decoding as joins and array functions over a piece table."""
+"""SentencePiece encoding and decoding: neighbours in a word are joined by a table of pieces."""
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.llm.piece_table import SPACE, WORD, load_pieces
+from reelpulse.llm.memory import MOST_ENTRIES, remembered
+from reelpulse.llm.piece_table import SPACE, WORD, Piece, load_pieces
 from reelpulse.llm.token_counts import TrieCounter
 
 #: Longer words are split piece by piece instead of through the lattice, whose fold takes quadratic time.
 LATTICE_CHARACTERS = 48
+#: Texts whose words are held at once.
+TEXTS_AT_ONCE = 1_000
 
 
-def _words(text: str) -> Column:
-    marked = F.replace(F.concat(F.lit(" "), text), F.lit(" "), F.lit(SPACE))
-    return F.when(F.length(text) > 0, F.regexp_extract_all(marked, F.lit(f"({WORD.pattern})"), F.lit(1)))
-
-
-def _edges(words: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
-    """``words`` (lot, word, first_id) with the lattice: maps from the span of each piece found to its cost and id.
+class WordEncoder:
+    """Token ids of words, each as bytes of 32-bit integers.
 
-    A span is start * (LATTICE_CHARACTERS + 1) + end.  ``words`` is dealt by
-    lot, which keeps the grouping in place.
+    A word is a lattice whose nodes lie between characters and whose edges are
+    pieces.  The vocabulary's scores rank merges, so the path that the model
+    takes is the one that joins the best-ranked neighbours first, the leftmost
+    of equals.  Words of one length are folded side by side, and an edge is
+    looked up when the tokens that it would join become neighbours.
     """
-    n = F.length("word")
-    starts = words.select("lot", "word", "first_id", F.explode(F.sequence(F.lit(0), n - 1)).alias("start"))
-    spans = starts.select("*", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), n - F.col("start")))).alias("size"))
-    return (
-        spans.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("size")))
-        .join(F.broadcast(pieces), "piece", "left")
-        .where("id is not null or start = 0 and size = 1")  # each word keeps a row
-        .withColumn("span", _span(F.col("start"), F.col("start") + F.col("size")))
-        .groupBy("lot", "word", "first_id")
-        .agg(F.collect_list(F.struct("span", "cost", "id")).alias("found"))
-        .select(
-            "lot", "word", "first_id",
-            F.map_from_arrays("found.span", "found.cost").alias("costs"),
-            F.map_from_arrays("found.span", "found.id").alias("ids"),
-        )
-    )
-
-
-def _span(start: Column, end: Column) -> Column:
-    return start * (LATTICE_CHARACTERS + 1) + end
-
-
-def _best_path(costs: str, word: str) -> Column:
-    """Ends of the tokens of a word, from 0: its characters, folded by the cheapest edge over two neighbours.
-
-    The vocabulary's scores rank merges, so the path that the model takes is
-    the one that joins the best-ranked neighbours first, the leftmost of equals.
-    """
-    n = F.length(word)
-
-    def join_best(ends: Column, _: Column) -> Column:
-        joins = F.transform(
-            F.sequence(F.lit(0), F.size(ends) - 3),
-            lambda i: F.struct(
-                F.element_at(costs, F.coalesce(_span(F.get(ends, i), F.get(ends, i + 2)), F.lit(-1))).alias("cost"), i.alias("at")
-            ),
-        )
-        best = F.array_min(F.filter(joins, lambda j: j["cost"].isNotNull()))
-        after = lambda j: F.when(
-            j["at"].isNotNull(), F.concat(F.slice(ends, F.lit(1), j["at"] + 1), F.slice(ends, j["at"] + 3, F.size(ends)))
-        ).otherwise(ends)
-        return F.when(F.size(ends) > 2, F.get(F.transform(F.array(best), after), F.lit(0))).otherwise(ends)
 
-    return F.aggregate(F.sequence(F.lit(1), n), F.sequence(F.lit(0), n), join_best)
-
-
-def encode(docs: DataFrame, model_file: str, lots: int) -> DataFrame:
+    def __init__(self, pieces: Iterable[Piece], first_byte: int):
+        pieces = list(pieces)
+        self.first_byte, self.splitter = first_byte, TrieCounter(pieces)
+        self.ids_of = {p.text: p.id for p in pieces}
+        # Tokens are numbered: pieces first, then every character that isn't one.
+        number = {p.text: i for i, p in enumerate(pieces)}
+        self.ids = np.array([p.id for p in pieces], "<i4")
+        self.ranks = np.append(np.unique([-p.score for p in pieces], return_inverse=True)[1], len(pieces))  # the last: no piece
+        self.characters = np.arange(0x110000) + len(pieces)
+        for text, i in number.items():
+            if len(text) == 1:
+                self.characters[ord(text)] = i
+        token = lambda text: self.characters[ord(text)] if len(text) == 1 else number.get(text)
+        joins = {}
+        for text, i in number.items():
+            for at in range(1, len(text)):
+                left, right = token(text[:at]), token(text[at:])
+                if left is not None and right is not None:
+                    joins[int(left) * self._base + int(right)] = i
+        self.neighbours = np.array(sorted(joins), np.int64)
+        self.joined = np.array([joins[k] for k in self.neighbours.tolist()], np.int64)
+
+    @property
+    def _base(self) -> int:
+        return len(self.characters) + len(self.ids)
+
+    def _joins(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The piece that two neighbours make together; without one, the number of pieces."""
+        keys = left * self._base + right
+        at = np.minimum(np.searchsorted(self.neighbours, keys), len(self.neighbours) - 1)
+        return np.where(self.neighbours[at] == keys, self.joined[at], len(self.ids))
+
+    def _fold(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Tokens of ``words``, which have equal lengths: places in the list, and a row of tokens for each."""
+        size = len(words[0])
+        tokens = self.characters[np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4")].reshape(-1, size)
+        joins, places = self._joins(tokens[:, :-1], tokens[:, 1:]), np.arange(len(words))
+        while size > 1 and len(places):
+            best = self.ranks[joins].argmin(axis=1)
+            piece = joins[np.arange(len(places)), best]
+            going = piece < len(self.ids)
+            if not going.all():
+                yield places[~going], tokens[~going]
+                places, tokens, joins, best, piece = (x[going] for x in (places, tokens, joins, best, piece))
+            rows, size = np.arange(len(places)), size - 1
+            tokens[rows, best] = piece
+            columns = np.arange(size)
+            tokens = tokens[np.arange(size + 1) != best[:, None] + 1].reshape(len(places), size)
+            joins = joins[columns != best[:, None]].reshape(len(places), size - 1)
+            for first, some in ((best - 1, best > 0), (best, best < size - 1)):
+                r, c = rows[some], first[some]
+                joins[r, c] = self._joins(tokens[r, c], tokens[r, c + 1])
+        yield places, tokens
+
+    def _bytes(self, character: str) -> list[int]:
+        return [self.first_byte + b for b in character.encode("utf-8", "surrogatepass")]
+
+    def encode(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids; characters without a piece become bytes."""
+        by_length = defaultdict(list)
+        for word in words:
+            by_length[len(word)].append(word)
+        for length, group in by_length.items():
+            if length > LATTICE_CHARACTERS:
+                for word in group:
+                    parts = self.splitter.split(word)
+                    yield word, np.array([i for x in parts for i in ([self.ids_of[x]] if x in self.ids_of else self._bytes(x))], "<i4").tobytes()
+                continue
+            for places, tokens in self._fold(group):
+                whole = (tokens < len(self.ids)).all(axis=1)
+                raw, width = self.ids[tokens[whole]].tobytes(), 4 * tokens.shape[1]
+                for i, place in enumerate(places[whole].tolist()):
+                    yield group[place], raw[i * width : (i + 1) * width]
+                for place, row in zip(places[~whole].tolist(), tokens[~whole].tolist()):
+                    ids = [i for t in row for i in ([self.ids[t]] if t < len(self.ids) else self._bytes(chr(t - len(self.ids))))]
+                    yield group[place], np.array(ids, "<i4").tobytes()
+
+    def texts(self, texts: Iterable[str | None]) -> list[np.ndarray]:
+        """Token ids of each whole text.  Words stay known from one call to the next."""
+        known = remembered("token_counts", self.splitter.version).setdefault("ids", {})
+        if len(known) >= MOST_ENTRIES:
+            known.clear()
+        split = [WORD.findall(f" {t}".replace(" ", SPACE)) if t else [] for t in texts]
+        known.update(self.encode(set().union(*split) - known.keys()))
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)), "<i4") for words in split]
+
+
+def encode(docs: DataFrame, model_file: str, lots: int | None = None) -> DataFrame:
     """(doc_id, ids): the token ids of every whole text of ``docs`` (doc_id, text, ...), as the model gives them.
 
-    Texts are dealt into ``lots``.  In each, the distinct words are exploded
-    into substrings as long as a piece can be, joined to the piece table and
-    grouped into a lattice, whose best path is folded; then the ids return to
-    the texts of the lot.  Some 8,000 texts make a good lot.  Null and empty
-    texts have no ids, and repeated rows repeat.
+    Texts are encoded where they are read; with ``lots`` they are first dealt
+    evenly to so many tasks.  Null and empty texts have no ids, and repeated
+    rows repeat.
     """
-    pieces, first_byte = load_pieces(model_file)
-    longest = max(len(p.text) for p in pieces)
-    text_table = docs.sparkSession.createDataFrame(
-        pd.DataFrame({"piece": [p.text for p in pieces], "cost": [-p.score for p in pieces], "id": [p.id for p in pieces]}),
-        "piece string, cost double, id int",
-    )
-    dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(lots)).alias("lot")).repartition(lots, "lot")
-    words = (
-        dealt.select("lot", "doc_id", F.explode(F.array_distinct(_words("text"))).alias("word"))
-        .groupBy("lot", "word").agg(F.min("doc_id").alias("first_id"))  # reading doc_id too, both branches share a shuffle
-        .where(F.length("word") <= LATTICE_CHARACTERS)
-    )
-    ends = _edges(words, text_table, longest).withColumn("ends", _best_path("costs", "word"))
-    coded = ends.select(
-        F.col("lot").alias("word_lot"), "word", "first_id", "ends",
-        F.transform(
-            F.sequence(F.lit(1), F.size("ends") - 1),
-            lambda i: F.element_at("ids", _span(F.get("ends", i - 1), F.get("ends", i))),
-        ).alias("ids"),
-    )
-    splitter, ids_of = TrieCounter(pieces), {p.text: p.id for p in pieces}
-
-    def attach(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        known: dict[str, list[int]] = {}
-        bytes_of = lambda c: [first_byte + b for b in c.encode("utf-8", "surrogatepass")]
-        for word, ends, ids in zip(words["word"], words["ends"], words["ids"]):
-            if np.isnan(np.asarray(ids, dtype=float)).any():  # characters without a piece
-                ids = [y for i, x in enumerate(ids) for y in ([int(x)] if x is not None and x == x else bytes_of(word[ends[i] : ends[i + 1]]))]
-            known[word] = ids
-
-        def ids(text: str | None) -> np.ndarray:
-            split = WORD.findall(f" {text}".replace(" ", SPACE)) if text else []
-            for w in split:
-                if w not in known:
-                    known[w] = [y for x in splitter.split(w) for y in ([ids_of[x]] if x in ids_of else bytes_of(x))]
-            return np.concatenate([known[w] for w in split]).astype(np.int32) if split else np.array([], np.int32)
-
-        return pd.DataFrame({"doc_id": texts["doc_id"], "ids": texts["text"].map(ids)})
-
-    return dealt.groupBy("lot").cogroup(coded.groupBy("word_lot")).applyInPandas(attach, "doc_id long, ids array<int>")
+    encoder = WordEncoder(*load_pieces(model_file))
+
+    @F.pandas_udf("array<int>")
+    def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for part in texts:
+            slices = (part.iloc[i : i + TEXTS_AT_ONCE] for i in range(0, len(part), TEXTS_AT_ONCE))
+            yield pd.Series([x for some in slices for x in encoder.texts(some)], dtype=object)
+
+    docs = docs.select("doc_id", "text")
+    return (docs.repartition(lots) if lots else docs).select("doc_id", ids("text").alias("ids"))
 
 
 def decode(ids: str, model_file: str) -> Column:

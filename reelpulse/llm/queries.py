@@ -19,7 +19,6 @@ from reelpulse.session import written
 
 #: Tokens per training sequence.
 SEQUENCE_TOKENS = 2048
-TEXTS_PER_LOT = 8_000
 HELD_OUT = "pmod(crc32(cast(doc_id as string)), 5) = 0"
 #: Site rules: the verdict for a host with its subdomains, under a path.
 SITE_RULES = [
@@ -61,8 +60,7 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 def encoded_texts(spark: SparkSession, root: str) -> DataFrame:
     """SentencePiece ids of every document, and the text that they decode to."""
     docs, model = table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model")
-    lots = max(docs.count() // TEXTS_PER_LOT, spark.sparkContext.defaultParallelism)
-    return piece_encoding.encode(docs, model, lots).withColumn("decoded", piece_encoding.decode("ids", model))
+    return piece_encoding.encode(docs, model).withColumn("decoded", piece_encoding.decode("ids", model))
 
 
 def token_totals(spark: SparkSession, root: str) -> DataFrame:
