@@ -1,6 +1,7 @@
 """Result stores: documents, compaction, rebuilds, incremental upserts, codecs."""
 
 import json
+import os
 
 import pytest
 
@@ -10,6 +11,7 @@ from reelpulse.plans import statistics as stats_jobs
 from reelpulse.plans import storage
 from reelpulse.schemas import STATS, STATS_COLUMNS
 from reelpulse.sources import documents, topic
+from reelpulse.streaming import sinks
 from tests.conftest import film_records, messages
 from tests.test_statistics import FILMS, RATINGS
 
@@ -148,3 +150,12 @@ def test_scans_only_read_an_existing_store(spark, small, scratch):
         assert storage.stats_document_scan(spark, small, f"{scratch}/documents").count() == 6388
     topic.publish(spark.range(3).selectExpr("'{}' AS value"), f"{scratch}/feed")
     assert storage.anomaly_feed_scan(spark, small, f"{scratch}/feed").count() == 3
+
+
+def test_documents_are_stored_compressed(spark, scratch):
+    rows = spark.range(1000).selectExpr("id", "'Alpha' AS title", "'2000-01' AS month", "id AS count_rate", "2.0D AS sum_rate", "id AS unique_users")
+    documents.insert_documents(rows, f"{scratch}/store")
+    sinks.document_writer(f"{scratch}/stream")(rows, 0)
+    for store in ("store", "stream/batch=0"):
+        assert all(n.endswith(".json.gz") for n in os.listdir(f"{scratch}/{store}") if n.startswith("part-"))
+        assert sorted(map(tuple, documents.scan_documents(spark, f"{scratch}/{store}").drop("_id").collect())) == sorted(map(tuple, rows.collect()))
