@@ -1,9 +1,11 @@
 """Jobs that only reshape or store what others compute, each with a few expected rows."""
 
 import json
+import os
 
 import pytest
 
+from reelpulse import session
 from reelpulse.operators import anomalies
 from reelpulse.plans import anomalies as anomaly_jobs
 from reelpulse.plans import archive, catalogue, inputs, statistics, storage
@@ -53,3 +55,15 @@ def test_archive_anomalies_equal_filtered_means(spark, small):
     means = anomalies.window_title_mean(typed, inputs.films(spark, small), 30)
     found = archive.rating_anomalies_from_archive(spark, small, 30, 3, 3.0)
     assert sorted(found.collect()) == sorted(anomalies.anomalies(means, 3, 3.0).collect()) and found.count() > 0
+
+
+def test_shuffles_of_a_long_table_start_with_more_partitions(spark, small, monkeypatch):
+    monkeypatch.setattr(session, "PARTITION_BYTES", 10_000)
+    try:
+        inputs.messages(spark, small)
+        partitions = int(spark.conf.get(session.FIRST_PARTITIONS))
+        assert partitions == os.path.getsize(f"{small}/rating_messages.parquet") // 10_000 > 8
+        inputs.films(spark, small)
+        assert int(spark.conf.get(session.FIRST_PARTITIONS)) >= partitions
+    finally:
+        spark.conf.unset(session.FIRST_PARTITIONS)
