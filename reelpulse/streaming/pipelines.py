@@ -9,50 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelpulse.functions import codecs, timeutil
-from reelpulse.operators import enrich, ratings
+from reelpulse.functions import codecs
 from reelpulse.schemas import ANOMALY_COLUMNS
 
-STATS_DELAY = "1 day"
-STATS_WINDOW = "31 days"
+def with_closing_batch(messages: DataFrame) -> DataFrame:
+    """``messages`` as they are, in a stream that runs one more batch, without messages, after it has read the last ones.
 
-
-def windowed_ratings(messages: DataFrame, delay: str, duration: str) -> DataFrame:
-    """Typed ratings with a watermark, a window struct ``w`` and redeliveries removed.
-
-    The raw event time is left out after windowing, so lateness is judged by
-    the window's end: a rating behind the watermark still counts while its
-    window is open.
-    """
-    typed = ratings.typed_ratings(messages, deduplicate=False).withWatermark("event_time", delay)
-    cols = [c for c in typed.columns if c != "event_time"]
-    return typed.select(*cols, F.window("event_time", duration).alias("w")).dropDuplicates(["partition", "offset", "w"])
-
-
-def _stats_columns(df: DataFrame) -> list:
-    start_day = timeutil.utc_day(F.col("w.start"))
-    return [
-        F.col("film_id").alias("id"),
-        "title",
-        timeutil.month_label(start_day).alias("month"),
-    ]
-
-
-def final_stats(messages: DataFrame, films: DataFrame, delay: str = STATS_DELAY) -> DataFrame:
-    """Final statistics, one row per film and window once the watermark closes it (append mode).
-
-    State is one small row for each film, window and user, spread over all
-    tasks however popular the film is; closed windows are then summed by film.
+    Spark runs such a batch only for a query with a watermark and state of its
+    own.  A count of each batch's messages is the state here; it adds no rows.
     """
-    rows = windowed_ratings(messages, delay, STATS_WINDOW)
-    by_user = rows.groupBy("film_id", "w", "user_id").agg(
-        F.count("*").alias("n"), F.sum(F.col("rate").cast("decimal(19,0)")).alias("s")
-    )
-    agg = by_user.groupBy("film_id", "w").agg(
-        F.sum("n").alias("count_rate"), F.sum("s").cast("double").alias("sum_rate"), F.count("*").alias("unique_users")
-    )
-    titled = enrich.attach_titles(agg, films)
-    return titled.select(*_stats_columns(titled), "count_rate", "sum_rate", "unique_users")
+    timed = messages.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", "0 seconds")
+    counts = timed.groupBy("read_at").count().where("count < 0")
+    return timed.drop("read_at").union(counts.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in messages.schema]))
 
 
 def anomaly_messages(anomaly_rows: DataFrame) -> DataFrame:
