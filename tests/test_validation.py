@@ -128,3 +128,16 @@ def test_typed_ratings_match_a_direct_reading(spark, small):
     expected = {(r["partition"], r["offset"]) for r in raw if valid(r["value"])}
     got = {(r["partition"], r["offset"]) for r in ratings.typed_ratings(tables.rating_messages(spark, small)).collect()}
     assert got == expected
+
+
+def test_the_digit_checks_alone_decide_who_gets_an_event_time(spark):
+    # Made-up lines, odd ones among them.
+    lines = ["2001-2-3,1,2,5", "x\ny,1,2,5", ",1,2,5", "2001-02-30,1,2,5", "2001-02-03,1,2,5\n", "2001-02-03,1,2", "2001-02-03,1,2,5,", "2001-02-03,1,,5",
+             "2001-02-03,1, 2,5", "2001-02-03,+1,2,5", "2001-02-03,9223372036854775808,2,5", "2001-02-03,1,2,\u0665", "0000-01-01,1,2,5", "2001-02-03T10:15:00,1,2,5", "2001,1,2,5", None]
+    sent = messages(spark, lines)
+    parsed = ratings.parse_messages(sent).where("m.reason is null or m.reason = 'bad_date'")
+    expected = {(r.offset, r.date, r.rating_date) for r in parsed.select("offset", "m.date", "m.rating_date").collect()}
+    found = {(r.offset, r.date, r.event_time and r.event_time.date()) for r in ratings.assign_event_time(sent).collect()}
+    assert found == expected and {f[0] for f in found} == {0, 1, 2, 3, 12, 13, 14}
+    assert {f[0] for f in found if f[2]} == {0}
+    assert {r.offset for r in ratings.filter_valid_ratings(sent).collect()} == {0, 1, 2, 3, 12, 13, 14}
