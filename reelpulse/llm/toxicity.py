@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 import re
 import zlib
 from collections import Counter
@@ -19,8 +20,12 @@ from reelpulse.session import written
 WORD = re.compile(r"[^\W\d_]+")
 #: Words of a window; the next one starts with the last word of this one.
 WINDOW_WORDS = 3
-#: Sizes in bytes of the dictionary of ordinary text, and of those that search toxic windows for what they share.
-ORDINARY_BYTES, SEARCH_BYTES = 60_000, 30_000
+#: Size in bytes of the dictionary of ordinary text.
+ORDINARY_BYTES = 60_000
+#: A toxic passage is in one of so many toxic windows at least, and so many times as frequent there as in ordinary ones.
+RARITY, LEANING = 600, 20
+#: Windows of a text whose gain is traced to the words behind it, and the bytes that they must save for that.
+LOOKED_INTO, LEAST_SAVED = 6, 3
 
 
 def _bytes(words: list[str]) -> bytes:
@@ -58,84 +63,88 @@ def _saving(ordinary: bytes, toxic: bytes) -> Callable[[bytes], int]:
     return lambda window: len(before(window)) - len(after(window))
 
 
+def _shortest(window: bytes, saving: Callable[[bytes], int]) -> bytes:
+    """``window`` without the outer words that add nothing to its saving."""
+    words, best = window.decode("utf-16-le", "surrogatepass").split(), saving(window)
+    while len(words) > 1:
+        value, fewer = max(((saving(_bytes(w)), w) for w in (words[1:], words[:-1])), key=lambda x: x[0])
+        if value < best:
+            break
+        words, best = fewer, value
+    return _bytes(words)
+
+
 @dataclass
 class CompressionScorer:
-    """Scores a text by the window that the toxic dictionary shortens most."""
+    """Scores a text by the passage that the toxic dictionary shortens most, for its size."""
 
     ordinary: bytes
     toxic: bytes
-    threshold: float = 8.0
-    _measure: Callable[[bytes], int] | None = field(default=None, repr=False)
+    threshold: float = 30.0
+    _sizes: tuple[Callable, Callable] | None = field(default=None, repr=False)
 
     def __getstate__(self):
-        return self.__dict__ | {"_measure": None}
+        return self.__dict__ | {"_sizes": None}
 
     def strongest(self, text: str | None) -> float:
-        """The largest saving of any window of the whole text, in bytes; 0 for a text without words."""
+        """The largest share of a passage that the toxic dictionary saves, in whole percent; 0 for a text without words.
+
+        Every window of the text is compressed.  The ``LOOKED_INTO`` that get
+        shortest are then cut down to the words that matter, as a window may
+        also gain a few bytes by chance from pieces of several words.
+        """
         if not self.toxic:
             return 0.0
-        if self._measure is None:
-            self._measure = _saving(self.ordinary, self.toxic)
-        return float(max(map(self._measure, map(_bytes, windows_of(text))), default=0))
+        if self._sizes is None:
+            self._sizes = _compressor(self.ordinary).compress, _compressor(self.ordinary + self.toxic).compress
+        before, after = self._sizes
+        windows = [*map(_bytes, windows_of(text))]
+        saved = [*map(int.__sub__, map(len, map(before, windows)), map(len, map(after, windows)))]
+        if max(saved, default=0) < LEAST_SAVED:
+            return 0.0
+        saving = lambda window: len(before(window)) - len(after(window))
+        best = heapq.nlargest(LOOKED_INTO, zip(saved, windows))
+        passages = [_shortest(w, saving) for bytes_saved, w in best if bytes_saved >= LEAST_SAVED]
+        return float(max((round(100 * saving(p) / len(before(p))) for p in passages), default=0))
 
     def score(self, strongest: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(self.threshold - strongest))
 
 
-def _shortest(window: bytes, saving: Callable[[bytes], int]) -> bytes:
-    """``window`` without the outer words that add nothing to its saving."""
-    words, best = window.decode("utf-16-le", "surrogatepass").split(), saving(window)
-    while len(words) > 1:
-        value, fewer = max(((saving(_bytes(w)), w) for w in (words[1:], words[:-1])), key=lambda x: x[0])
-        if value < best:
-            break
-        words, best = fewer, value
-    return _bytes(words)
+def _passages(windows: list[bytes]) -> Counter:
+    """Every run of words within the windows, with the number of windows that hold it."""
+    found = Counter()
+    for window in windows:
+        words = window.decode("utf-16-le", "surrogatepass").split()
+        found.update({_bytes(words[i:j]) for j in range(1, len(words) + 1) for i in range(j)})
+    return found
 
 
-def _shared_passages(halves: list[list[bytes]], base: bytes, ordinary: list[bytes], rounds: int) -> Counter:
-    """Passages that toxic windows share with each other but not with ordinary ones, with their number of windows.
+def _telling_passages(toxic: list[bytes], ordinary: list[bytes], base: bytes) -> list[bytes]:
+    """Passages that shorten many toxic windows and hardly any ordinary one once the dictionary ``base`` holds them.
 
-    A dictionary made from one half picks the windows of the other that it
-    shortens more than nearly all ordinary ones; these make the next
-    dictionary.  As no window is measured by a dictionary that it is part of,
-    only what recurs lasts.  From the third round on, windows are cut down to
-    the passage that matters.
-    """
-    picked = halves
-    for turn in range(rounds):
-        found = []
-        for half, other in zip(halves, reversed(picked)):
-            if turn > 2:
-                toxic = b"".join(p for p, n in Counter(other).items() if n > 1)
-            else:
-                toxic = _trained(other, SEARCH_BYTES)
-            saving = _saving(base, toxic)
-            usual = np.percentile([saving(w) for w in ordinary], 99.8)
-            kept = [w for w in half if saving(w) > usual]
-            found.append([_shortest(w, saving) for w in kept] if turn > 1 else kept)
-        picked = found
-    return Counter(picked[0]) + Counter(picked[1])
-
-
-def fit(toxic: list[str], ordinary: list[str], passes: int = 6, rounds: int = 6) -> CompressionScorer:
-    """Dictionaries of distinct windows from toxic and from ordinary texts.
-
-    What one pass finds often enough joins the ordinary dictionary during the
-    next, which thus finds something else, until nothing is left.
+    One in ``RARITY`` toxic windows has to gain by a passage, as a single long text
+    repeats words of its own.  Shorter passages come first; longer ones
+    that hold one of them add nothing.
     """
+    inside, outside = _passages(toxic), _passages(ordinary)
+    least = max(4, len(toxic) / RARITY)
+    share = len(toxic) / len(ordinary)
+    often = [p for p, n in inside.items() if n >= least and n >= LEANING * share * outside[p]]
+    chosen = []
+    for passage in sorted(often, key=lambda p: (len(p.split(b" \0")), -inside[p], p)):
+        if not any(c in passage for c in chosen) and _saving(base, passage)(passage) > 0:
+            chosen.append(passage)
+    return chosen
+
+
+def fit(toxic: list[str], ordinary: list[str]) -> CompressionScorer:
+    """A dictionary of ordinary text, and one of the passages that make toxic windows shorter but not ordinary ones."""
     toxic_windows, ordinary_windows = ([_bytes(w.split()) for w in windows] for windows in (toxic, ordinary))
     if not toxic_windows or not ordinary_windows:
         return CompressionScorer(b"", b"")
     base = _trained(ordinary_windows, ORDINARY_BYTES)
-    halves, passages = [toxic_windows[::2], toxic_windows[1::2]], {}
-    least = max(4, len(toxic_windows) // 7_000)
-    for _ in range(passes):
-        found = _shared_passages(halves, base + b"".join(passages), ordinary_windows[::5], rounds)
-        new = [p for p, n in found.items() if n >= least and p not in passages]
-        if not new:
-            break
-        passages |= dict.fromkeys(new)
+    passages = _telling_passages(toxic_windows, ordinary_windows, base)
     shared = b"".join(passages)
     for _ in range(3):  # what ordinary windows share with these passages by chance counts as ordinary
         saving = _saving(base, shared)
