@@ -68,22 +68,20 @@ def typed_values(df: DataFrame, keep: list[str], tz: str = "UTC") -> DataFrame:
     """``keep`` columns plus date, film_id, user_id, rate and event_time of each valid ``value``.
 
     One anchored regex settles field count, digits and date shape; only
-    64-bit overflow and calendar validity remain to check.
+    64-bit overflow and calendar validity remain to check.  A message is split
+    and its fields are cast once: Spark doesn't move the checks on what
+    ``inline`` returns to before it, where they would repeat that work.
     """
-    fields = validation.split_fields(F.col("value"))
-    date_text = validation.field(fields, 1)
-    nums = [validation.field(fields, i).try_cast("bigint") for i in (2, 3, 4)]
-    rating_date = validation.calendar_date(date_text, shape_checked=True)
+    date_text = validation.field(F.col("_fields"), 1)
+    parsed = F.struct(
+        date_text.alias("date"),
+        *[validation.field(F.col("_fields"), i).try_cast("bigint").alias(c) for i, c in ((2, "film_id"), (3, "user_id"), (4, "rate"))],
+        validation.calendar_date(date_text, shape_checked=True).alias("rating_date"),
+    )
     typed = (
         df.filter(validation.valid_message(F.col("value")))
-        .select(
-            *keep,
-            date_text.alias("date"),
-            nums[0].alias("film_id"),
-            nums[1].alias("user_id"),
-            nums[2].alias("rate"),
-            rating_date.alias("rating_date"),
-        )
+        .select(*keep, validation.split_fields(F.col("value")).alias("_fields"))
+        .select(*keep, F.inline(F.array(parsed)))
         .filter(
             F.col("film_id").isNotNull()
             & F.col("user_id").isNotNull()

@@ -141,3 +141,10 @@ def test_the_digit_checks_alone_decide_who_gets_an_event_time(spark):
     assert found == expected and {f[0] for f in found} == {0, 1, 2, 3, 12, 13, 14}
     assert {f[0] for f in found if f[2]} == {0}
     assert {r.offset for r in ratings.filter_valid_ratings(sent).collect()} == {0, 1, 2, 3, 12, 13, 14}
+
+
+def test_typing_splits_and_casts_each_message_once(spark):
+    typed = ratings.typed_ratings(messages(spark, ["2003-05-07,1,2,3", "2003-02-30,1,2,3", f"2003-05-07,1,2,{2**63}"]))
+    assert [(r.film_id, r.user_id, r.rate) for r in typed.collect()] == [(1, 2, 3)]
+    plan = typed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1 and plan.count("as date)") == 1
