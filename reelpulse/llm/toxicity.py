@@ -1,13 +1,14 @@
-"""Toxic texts, found by which of two dictionaries compresses their passages better."""
+"""Toxic texts, found by which of two dictionaries compresses them better."""
 
 from __future__ import annotations
 
-import heapq
+import hashlib
 import re
 import zlib
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,22 +21,33 @@ from reelpulse.session import written
 WORD = re.compile(r"[^\W\d_]+")
 #: Words of a window; the next one starts with the last word of this one.
 WINDOW_WORDS = 3
+#: Words that are compressed together, and bytes that stand for each.
+PIECE_WORDS, CODE_BYTES = 4096, 12
 #: Size in bytes of the dictionary of ordinary text.
 ORDINARY_BYTES = 60_000
-#: A toxic passage is in one of so many toxic windows at least, and so many times as frequent there as in ordinary ones.
-RARITY, LEANING = 600, 20
-#: Windows of a text whose gain is traced to the words behind it, and the bytes that they must save for that.
-LOOKED_INTO, LEAST_SAVED = 6, 3
+#: Words of the longest passage.
+PASSAGE_WORDS = 3
+#: A toxic passage is in so many toxic texts at least, in one of so many, and so many times as frequent there as in ordinary ones.
+LEAST_TEXTS, RARITY, LEANING = 4, 200, 20
+
+
+@lru_cache(100_000)
+def _code(word: str) -> bytes:
+    return hashlib.blake2b(word.encode("utf-8", "surrogatepass"), digest_size=CODE_BYTES).digest()
 
 
 def _bytes(words: list[str]) -> bytes:
-    """UTF-16 with a space on either side, so that even a short word costs more as plain bytes than as a match."""
-    return f" {' '.join(words)} ".encode("utf-16-le", "surrogatepass")
+    """A code of equal length for each word, so that only whole words match, whatever letters they share with others."""
+    return b"".join(map(_code, words))
+
+
+def words_of(text: str | None) -> list[str]:
+    return WORD.findall((text or "").lower())
 
 
 def windows_of(text: str | None) -> Iterator[list[str]]:
     """Overlapping windows over the whole text; none for a text without words."""
-    words = WORD.findall((text or "").lower())
+    words = words_of(text)
     for start in range(0, max(len(words) - 1, min(len(words), 1)), WINDOW_WORDS - 1):
         yield words[start : start + WINDOW_WORDS]
 
@@ -49,109 +61,87 @@ def _trained(samples: list[bytes], size: int) -> bytes:
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    """Its window holds a whole piece and the dictionary."""
     return zstandard.ZstdCompressor(
         dict_data=zstandard.ZstdCompressionDict(dictionary + bytes(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT),
         compression_params=zstandard.ZstdCompressionParameters.from_level(
-            3, window_log=17, write_content_size=0, write_checksum=0, write_dict_id=0
+            3, window_log=(len(dictionary) + (PIECE_WORDS + PASSAGE_WORDS) * CODE_BYTES).bit_length(), write_content_size=0, write_checksum=0, write_dict_id=0
         ),
     )
 
 
-def _saving(ordinary: bytes, toxic: bytes) -> Callable[[bytes], int]:
-    """Bytes that a window gets shorter once the toxic dictionary is added to the ordinary one."""
-    before, after = _compressor(ordinary).compress, _compressor(ordinary + toxic).compress
-    return lambda window: len(before(window)) - len(after(window))
-
-
-def _shortest(window: bytes, saving: Callable[[bytes], int]) -> bytes:
-    """``window`` without the outer words that add nothing to its saving."""
-    words, best = window.decode("utf-16-le", "surrogatepass").split(), saving(window)
-    while len(words) > 1:
-        value, fewer = max(((saving(_bytes(w)), w) for w in (words[1:], words[:-1])), key=lambda x: x[0])
-        if value < best:
-            break
-        words, best = fewer, value
-    return _bytes(words)
-
-
 @dataclass
 class CompressionScorer:
-    """Scores a text by the passage that the toxic dictionary shortens most, for its size."""
+    """Scores a text by the bytes that it gets shorter once toxic passages are added to a dictionary of ordinary text."""
 
     ordinary: bytes
     toxic: bytes
     threshold: float = 30.0
-    _sizes: tuple[Callable, Callable] | None = field(default=None, repr=False)
+    _compressors: tuple | None = field(default=None, repr=False)
 
     def __getstate__(self):
-        return self.__dict__ | {"_sizes": None}
+        return self.__dict__ | {"_compressors": None}
 
     def strongest(self, text: str | None) -> float:
-        """The largest share of a passage that the toxic dictionary saves, in whole percent; 0 for a text without words.
+        """The most bytes that the toxic passages save in a piece of the text; 0 for a text without words.
 
-        Every window of the text is compressed.  The ``LOOKED_INTO`` that get
-        shortest are then cut down to the words that matter, as a window may
-        also gain a few bytes by chance from pieces of several words.
+        Most texts are a single piece.  All pieces of a long one are compressed; they overlap, so that no passage is cut.
         """
         if not self.toxic:
             return 0.0
-        if self._sizes is None:
-            self._sizes = _compressor(self.ordinary).compress, _compressor(self.ordinary + self.toxic).compress
-        before, after = self._sizes
-        windows = [*map(_bytes, windows_of(text))]
-        saved = [*map(int.__sub__, map(len, map(before, windows)), map(len, map(after, windows)))]
-        if max(saved, default=0) < LEAST_SAVED:
-            return 0.0
-        saving = lambda window: len(before(window)) - len(after(window))
-        best = heapq.nlargest(LOOKED_INTO, zip(saved, windows))
-        passages = [_shortest(w, saving) for bytes_saved, w in best if bytes_saved >= LEAST_SAVED]
-        return float(max((round(100 * saving(p) / len(before(p))) for p in passages), default=0))
+        if self._compressors is None:
+            self._compressors = _compressor(self.ordinary), _compressor(self.toxic + self.ordinary)
+        before, after = self._compressors
+        words = words_of(text)
+        pieces = [_bytes(words[i : i + PIECE_WORDS + PASSAGE_WORDS - 1]) for i in range(0, len(words), PIECE_WORDS)]
+        return float(max((len(before.compress(p)) - len(after.compress(p)) for p in pieces), default=0))
 
     def score(self, strongest: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(self.threshold - strongest))
+        return 1 / (1 + np.exp((self.threshold - strongest) / 8))
 
 
-def _passages(windows: list[bytes]) -> Counter:
-    """Every run of words within the windows, with the number of windows that hold it."""
-    found = Counter()
-    for window in windows:
-        words = window.decode("utf-16-le", "surrogatepass").split()
-        found.update({_bytes(words[i:j]) for j in range(1, len(words) + 1) for i in range(j)})
-    return found
+def _runs(words: list[str]) -> Iterator[tuple[int, int]]:
+    """Start and end of every run of up to ``PASSAGE_WORDS`` words."""
+    return ((i, j) for i in range(len(words)) for j in range(i + 1, min(i + PASSAGE_WORDS, len(words)) + 1))
 
 
-def _telling_passages(toxic: list[bytes], ordinary: list[bytes], base: bytes) -> list[bytes]:
-    """Passages that shorten many toxic windows and hardly any ordinary one once the dictionary ``base`` holds them.
+def _passages(text: str | None) -> dict[str, int]:
+    """Every passage of a text, with a hash of the words around its first place.
 
-    One in ``RARITY`` toxic windows has to gain by a passage, as a single long text
-    repeats words of its own.  Shorter passages come first; longer ones
-    that hold one of them add nothing.
+    Texts that were copied from each other with small changes have most of their passages
+    between the same words, which tells them from texts that chose a passage by themselves.
     """
-    inside, outside = _passages(toxic), _passages(ordinary)
-    least = max(4, len(toxic) / RARITY)
-    share = len(toxic) / len(ordinary)
-    often = [p for p, n in inside.items() if n >= least and n >= LEANING * share * outside[p]]
-    chosen = []
-    for passage in sorted(often, key=lambda p: (len(p.split(b" \0")), -inside[p], p)):
-        if not any(c in passage for c in chosen) and _saving(base, passage)(passage) > 0:
-            chosen.append(passage)
-    return chosen
+    words, found = ["", *words_of(text), ""], {}
+    for i, j in _runs(words[1:-1]):
+        passage = " ".join(words[i + 1 : j + 1])
+        if passage not in found:
+            found[passage] = zlib.crc32(f"{words[i]} {words[j + 1]}".encode("utf-8", "replace"))
+    return found
 
 
-def fit(toxic: list[str], ordinary: list[str]) -> CompressionScorer:
-    """A dictionary of ordinary text, and one of the passages that make toxic windows shorter but not ordinary ones."""
-    toxic_windows, ordinary_windows = ([_bytes(w.split()) for w in windows] for windows in (toxic, ordinary))
-    if not toxic_windows or not ordinary_windows:
+def _is_telling(inside, outside, share: float, least: float = LEAST_TEXTS):
+    """Whether a passage in so many toxic and ordinary texts marks toxic ones; ``share`` is toxic texts for each ordinary one."""
+    return (inside >= max(LEAST_TEXTS, least)) & (inside >= LEANING * share * (outside + 0.5))
+
+
+def _scorer(passages: Iterable[str], ordinary: list[str]) -> CompressionScorer:
+    """Dictionaries of ``ordinary`` windows and toxic ``passages``, without passages that hold a shorter one."""
+    chosen: set[str] = set()
+    for passage in sorted(passages, key=lambda p: (p.count(" "), p)):
+        words = passage.split()
+        if not any(" ".join(words[i:j]) in chosen for i, j in _runs(words)):
+            chosen.add(passage)
+    if not chosen or not ordinary:
         return CompressionScorer(b"", b"")
-    base = _trained(ordinary_windows, ORDINARY_BYTES)
-    passages = _telling_passages(toxic_windows, ordinary_windows, base)
-    shared = b"".join(passages)
-    for _ in range(3):  # what ordinary windows share with these passages by chance counts as ordinary
-        saving = _saving(base, shared)
-        savings = np.array([saving(w) for w in ordinary_windows])
-        alike = [ordinary_windows[i] for i in np.argsort(-savings, kind="stable")[:500] if savings[i] > 2]
-        base += b"".join(_shortest(w, saving) for w in alike)
-    return CompressionScorer(base, shared)
+    base = _trained([_bytes(w.split()) for w in ordinary], ORDINARY_BYTES)
+    return CompressionScorer(base, b"".join(_bytes(p.split()) for p in sorted(chosen)))
+
+
+def fit(toxic: list[str], ordinary: list[str]) -> CompressionScorer:
+    """A scorer for the passages that recur in windows of toxic texts and hardly in those of ordinary ones."""
+    inside, outside = (Counter(p for p, _ in {x for w in windows for x in _passages(w).items()}) for windows in (toxic, ordinary))
+    share = len(toxic) / max(len(ordinary), 1)
+    return _scorer([p for p, n in inside.items() if _is_telling(n, outside[p], share)], ordinary)
 
 
 def _threshold(strongest: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> float:
@@ -167,30 +157,42 @@ def _threshold(strongest: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> f
     return float(cuts[best[: np.argmax(np.r_[np.diff(best) > 1, True]) + 1]].mean())
 
 
-def _sampled_windows(sample: DataFrame, most: int) -> dict[int, list[str]]:
-    """At most ``most`` windows of each label, chosen by hash, without those that both have."""
-    length = {r.toxic: r.length or 0 for r in sample.groupBy("toxic").agg(F.sum(F.length("text")).alias("length")).collect()}
-    expected = max(min(length.values(), default=0) / 16, 1)  # windows of the label that has fewer
-    below = min(1.0, 2 * most / expected) * 2**32
+def _telling_passages(sample: DataFrame) -> list[str]:
+    """Passages that recur in toxic texts of ``sample`` and hardly in ordinary ones; copies, also changed ones, count once."""
+    count = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    if len(count) < 2:
+        return []
+
+    @F.pandas_udf("array<string>")
+    def passages(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: [f"{around:08x}{passage}" for passage, around in _passages(t).items()])
+
+    placed = sample.select("toxic", F.explode(passages("text")).alias("placed")).distinct()
+    held = placed.groupBy(F.substring("placed", 9, 2**31 - 1).alias("passage")).agg(F.sum("toxic").alias("inside"), F.sum(1 - F.col("toxic")).alias("outside"))
+    telling = held.where(_is_telling(F.col("inside"), F.col("outside"), count[1] / count[0], count[1] / RARITY))
+    return [r.passage for r in telling.select("passage").collect()]
+
+
+def _ordinary_windows(sample: DataFrame, most: int) -> list[str]:
+    """At most ``most`` different windows of ordinary texts, chosen by hash."""
+    ordinary = sample.where("toxic = 0")
+    length = ordinary.agg(F.sum(F.length("text"))).first()[0] or 0
+    below = min(1.0, 2 * most / max(length / 16, 1)) * 2**32  # a window takes about 16 characters
 
     @F.pandas_udf("array<string>")
     def drawn(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: [w for w in map(" ".join, windows_of(t)) if zlib.crc32(w.encode("utf-8", "replace")) < below])
 
-    windows = (
-        sample.select("toxic", F.explode(drawn("text")).alias("window"))
-        .groupBy("window").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("other")).where("toxic = other")
-    )
-    by_hash = lambda label: windows.where(F.col("toxic") == label).orderBy(F.xxhash64("window"), "window").limit(most)
-    return {label: [r.window for r in by_hash(label).select("window").collect()] for label in (0, 1)}
+    windows = ordinary.select(F.explode(drawn("text")).alias("window")).distinct()
+    return [r.window for r in windows.orderBy(F.xxhash64("window"), "window").limit(most).collect()]
 
 
 def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000, sample_windows: int = 60_000) -> CompressionScorer:
     """Fit dictionaries and threshold on labelled texts.
 
     ``docs`` has (doc_id, text), ``labels`` (doc_id, toxic).  Of each label at
-    most about ``sample_rows`` texts and ``sample_windows`` of their windows are
-    used, chosen by a hash.  Rows with a null label are left out.  Without texts
+    most about ``sample_rows`` texts are used, and for the dictionary of ordinary text
+    ``sample_windows`` of their windows, chosen by a hash.  Rows with a null label are left out.  Without texts
     of both labels the scorer finds nothing toxic.
     """
     known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
@@ -200,8 +202,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000, sample_w
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, sample_rows / n))])
     drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("toxic")] * 1_000_000)
     sample = written(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), "labelled_texts")
-    windows = _sampled_windows(sample, sample_windows)
-    scorer = fit(windows[1], windows[0])
+    scorer = _scorer(_telling_passages(sample), _ordinary_windows(sample, sample_windows))
     savings = sample.select("doc_id", "toxic", strongest_saving(scorer)("text").alias("strongest")).distinct()
     found = savings.groupBy("toxic", "strongest").agg(F.count("*").alias("texts")).toPandas()
     if scorer.toxic and found["toxic"].nunique() == 2:
