@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Ratings take some twenty times as much memory, sorted, as in a compressed shuffle.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 #: Bytes of a Parquet table for each partition that a shuffle starts with; adaptive execution puts small ones together.
 PARTITION_BYTES = 4 * 2**20

@@ -8,6 +8,7 @@ from pyspark.sql.window import Window
 from reelpulse.operators import movies, ratings, running, stats
 from reelpulse.plans import inputs
 from reelpulse.plans import statistics as stats_jobs
+from reelpulse.session import configure
 from tests.conftest import film_records, messages
 
 # Made-up films and ratings: two films share the title Alpha, films 8 and 9
@@ -151,3 +152,15 @@ def test_one_busy_minute_fills_several_chunks(spark):
     rows = messages(spark, [f"2003-01-{1 + i % 9:02d},1,{i},4" for i in range(50)])
     chunked = running.in_chunks(rows, ["broker_ts", "partition", "offset"], chunks=5)
     assert chunked.select(running.CHUNK).distinct().count() > 3
+
+
+def test_chunks_of_a_long_order_stay_small(spark):
+    cores_first = "spark.sql.adaptive.coalescePartitions.parallelismFirst"
+    configure(spark)
+    spark.conf.set(cores_first, "false")  # as if the session had few cores for its data
+    try:
+        rows = spark.range(4_000_000).select(F.xxhash64("id").alias("place"), F.xxhash64("id", "id").alias("other"))
+        sizes = running.in_chunks(rows, ["place"]).groupBy(running.CHUNK).count().toPandas()["count"]
+    finally:
+        spark.conf.unset(cores_first)
+    assert sizes.sum() == 4_000_000 and sizes.max() < 2_000_000  # 64 MB in all
